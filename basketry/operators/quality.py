@@ -144,13 +144,13 @@ def cascade_delete(
     """
     ids = customer_ids.select(F.col("customer_id").cast("bigint").alias("customer_id")).distinct()
     ids = broadcast_if_small(ids)
-    removed_orders = orders.join(ids, "customer_id", "left_semi")
+    removed_orders = orders.join(ids, "customer_id", "left_semi").select(*orders.columns)
     removed_order_ids = removed_orders.select("order_id").distinct()
     return {
-        "dim_customers": customers.join(ids, "customer_id", "left_anti"),
-        "fact_orders": orders.join(ids, "customer_id", "left_anti"),
-        "fact_order_items": lines.join(removed_order_ids, "order_id", "left_anti"),
-        "removed_dim_customers": customers.join(ids, "customer_id", "left_semi"),
+        "dim_customers": customers.join(ids, "customer_id", "left_anti").select(*customers.columns),
+        "fact_orders": orders.join(ids, "customer_id", "left_anti").select(*orders.columns),
+        "fact_order_items": lines.join(removed_order_ids, "order_id", "left_anti").select(*lines.columns),
+        "removed_dim_customers": customers.join(ids, "customer_id", "left_semi").select(*customers.columns),
         "removed_fact_orders": removed_orders,
-        "removed_fact_order_items": lines.join(removed_order_ids, "order_id", "left_semi"),
+        "removed_fact_order_items": lines.join(removed_order_ids, "order_id", "left_semi").select(*lines.columns),
     }

@@ -30,8 +30,13 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A quoted empty field ("") is empty text; Spark would read it as NULL like an
+# unquoted empty field, so it is read as this marker and turned back into "".
+EMPTY_TEXT_MARKER = "\u0000empty\u0000"
+
 READ_OPTIONS = {
     **{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"},
+    "emptyValue": EMPTY_TEXT_MARKER,
     "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "false",
@@ -50,8 +55,17 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     """
     reader = spark.read.options(**READ_OPTIONS)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+        df = reader.option("inferSchema", "true").csv(path)
+    else:
+        df = reader.schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f"`{f.name}`") == F.lit(EMPTY_TEXT_MARKER), F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
 
 
 def read_optional_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketry.operators.experiments import arm_sums, summary_from_sums
 from basketry.schema import EXPERIMENT
 from basketry.sources.merge import insert_new_rows
-from basketry.streaming.common import parquet_stream, read_parts, start, write_batch_part
+from basketry.streaming.common import parquet_stream, read_parts, start, write_batch_part, writer_name
 
 
 def maintain_ab_summary(
@@ -21,10 +21,14 @@ def maintain_ab_summary(
 ):
     """Keep per-arm sums current; a repeated user row counts once even in a later batch."""
 
+    writer = writer_name(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = insert_new_rows(spark, batch.select(*EXPERIMENT.column_names), f"{state_dir}/users", "user_id", batch_id)
+        new = insert_new_rows(
+            spark, batch.select(*EXPERIMENT.column_names), f"{state_dir}/users", "user_id", batch_id, writer
+        )
         try:
-            write_batch_part(arm_sums(new), f"{state_dir}/arm_parts", batch_id)
+            write_batch_part(arm_sums(new), f"{state_dir}/arm_parts", writer, batch_id)
         finally:
             new.unpersist()
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketry.functions.expressions import line_net, month_key, to_amount
 from basketry.schema import ORDER_ITEMS, ORDERS
 from basketry.sources.merge import insert_new_rows, key_bounds, read_target, within
-from basketry.streaming.common import parquet_stream, read_parts, run_to_end, start, tag, write_batch_part
+from basketry.streaming.common import parquet_stream, read_parts, run_to_end, start, tag, write_batch_part, writer_name
 
 ORDER_COLUMNS = [(c.name, c.dtype.simpleString()) for c in ORDERS.columns]
 LINE_COLUMNS = [(c.name, c.dtype.simpleString()) for c in ORDER_ITEMS.columns]
@@ -45,8 +45,10 @@ def ingest_orders(
     Returns the running query.
     """
 
+    writer = writer_name(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = insert_new_rows(spark, batch.select(*ORDERS.column_names), target, "order_id", batch_id)
+        new = insert_new_rows(spark, batch.select(*ORDERS.column_names), target, "order_id", batch_id, writer)
         new.unpersist()
 
     stream = parquet_stream(spark, orders_path, ORDERS.struct, max_files_per_trigger)
@@ -67,7 +69,7 @@ def _order_and_line_stream(spark, orders_path, lines_path, max_files_per_trigger
     return orders.unionByName(lines)
 
 
-def new_orders_and_lines(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int):
+def new_orders_and_lines(spark: SparkSession, batch: DataFrame, state_dir: str, batch_id: int, writer: str):
     """Insert the batch's new orders and lines into the stored tables; return the new rows and context.
 
     Returns (new_orders, new_lines, orders_for_new_lines, lines_for_new_orders):
@@ -76,10 +78,10 @@ def new_orders_and_lines(spark: SparkSession, batch: DataFrame, state_dir: str,
     """
     orders_b = batch.where(F.col("_kind") == "o").select(*ORDERS.column_names)
     lines_b = batch.where(F.col("_kind") == "l").select(*ORDER_ITEMS.column_names).distinct()
-    new_orders = insert_new_rows(spark, orders_b, f"{state_dir}/orders", "order_id", batch_id)
-    new_lines = insert_new_rows(spark, lines_b, f"{state_dir}/lines", "order_item_id", batch_id)
-    stored_orders = read_target(spark, f"{state_dir}/orders", before=batch_id)
-    stored_lines = read_target(spark, f"{state_dir}/lines", before=batch_id)
+    new_orders = insert_new_rows(spark, orders_b, f"{state_dir}/orders", "order_id", batch_id, writer)
+    new_lines = insert_new_rows(spark, lines_b, f"{state_dir}/lines", "order_item_id", batch_id, writer)
+    stored_orders = read_target(spark, f"{state_dir}/orders", before=batch_id, writer=writer)
+    stored_lines = read_target(spark, f"{state_dir}/lines", before=batch_id, writer=writer)
     orders_known = within(stored_orders, "order_id", key_bounds(new_lines, "order_id"))
     orders_known = new_orders if orders_known is None else orders_known.select(*ORDERS.column_names).unionByName(new_orders)
     earlier_lines = within(stored_lines, "order_id", key_bounds(new_orders, "order_id"))
@@ -109,12 +111,16 @@ def maintain_monthly_net_sales(
 ):
     """Keep monthly net sales current from order and line streams; returns the running query."""
 
+    writer = writer_name(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_orders, new_lines, orders_known, earlier_lines = new_orders_and_lines(spark, batch, state_dir, batch_id)
+        new_orders, new_lines, orders_known, earlier_lines = new_orders_and_lines(
+            spark, batch, state_dir, batch_id, writer
+        )
         try:
             contrib = line_contributions(new_orders, new_lines, orders_known, earlier_lines)
             part = contrib.groupBy(month_key("order_date").alias("sales_month")).agg(F.sum("net").alias("net_sales"))
-            write_batch_part(part, f"{state_dir}/monthly_parts", batch_id)
+            write_batch_part(part, f"{state_dir}/monthly_parts", writer, batch_id)
         finally:
             new_orders.unpersist()
             new_lines.unpersist()
@@ -142,8 +148,12 @@ def maintain_customer_rfm(
 ):
     """Keep each customer's last order time, order count and spend current; returns the running query."""
 
+    writer = writer_name(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new_orders, new_lines, orders_known, earlier_lines = new_orders_and_lines(spark, batch, state_dir, batch_id)
+        new_orders, new_lines, orders_known, earlier_lines = new_orders_and_lines(
+            spark, batch, state_dir, batch_id, writer
+        )
         try:
             spend = line_contributions(new_orders, new_lines, orders_known, earlier_lines).select(
                 "customer_id", F.lit(None).cast("timestamp_ntz").alias("last_order_date"),
@@ -158,7 +168,7 @@ def maintain_customer_rfm(
                 F.sum("orders").alias("orders"),
                 F.sum("net").alias("net"),
             )
-            write_batch_part(part, f"{state_dir}/rfm_parts", batch_id)
+            write_batch_part(part, f"{state_dir}/rfm_parts", writer, batch_id)
         finally:
             new_orders.unpersist()
             new_lines.unpersist()
