@@ -153,7 +153,8 @@ def holdout_flags(df: DataFrame, key: str = "customer_id", test_fraction: float
     The choice depends only on the key and the seed, never on partitioning or
     row order. Rows are ordered by (hash, key); the first m are test. Bucket
     counts (at most 65,536 rows) locate the bucket that holds the m-th row, and
-    row numbers are taken within hash buckets only.
+    row numbers are taken within hash buckets only. The cut (a bucket and a
+    rank) is fetched once, so the bucket counts are computed a single time.
     """
     fraction = Fraction(str(test_fraction))
     h = F.xxhash64(F.lit(seed), F.col(key))
@@ -173,16 +174,15 @@ def holdout_flags(df: DataFrame, key: str = "customer_id", test_fraction: float
         .withColumn("_m", target)
         .where(F.col("_cum") >= F.col("_m"))
         .orderBy("_bucket")
-        .select(F.struct("_bucket", (F.col("_m") - (F.col("_cum") - F.col("_n"))).alias("_left")))
-        .limit(1)
-        .scalar()
+        .select("_bucket", (F.col("_m") - (F.col("_cum") - F.col("_n"))).alias("_left"))
+        .first()
     )
+    if cut is None:
+        return df.withColumn("is_test", F.lit(False))
     in_bucket = Window.partitionBy("_bucket").orderBy("_h", key)
     ranked = hashed.withColumn("_rank", F.row_number().over(in_bucket))
-    is_test = F.coalesce(
-        (F.col("_bucket") < cut["_bucket"])
-        | ((F.col("_bucket") == cut["_bucket"]) & (F.col("_rank") <= cut["_left"])),
-        F.lit(False),
+    is_test = (F.col("_bucket") < F.lit(cut["_bucket"])) | (
+        (F.col("_bucket") == F.lit(cut["_bucket"])) & (F.col("_rank") <= F.lit(cut["_left"]))
     )
     return ranked.withColumn("is_test", is_test).drop("_h", "_bucket", "_rank")
 
@@ -253,6 +253,8 @@ def clv_fit(
         featuresCol="features",
         labelCol="label",
         maxBins=64,
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
         checkpointInterval=10,
     )
     model.forest = forest.fit(frame)

@@ -33,13 +33,18 @@ def previous_value(
     tie_col: str,
     bucket_unit: str = "hour",
     out: str = "prev_value",
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the ``time_col`` of the previous row within ``key`` ordered by (time_col, tie_col).
 
     Rows are split into (key, time bucket) groups for the ordered scan, so a
-    single key's rows spread over as many tasks as it has buckets.
+    single key's rows spread over as many tasks as it has buckets. With
+    ``distinct`` identical repeated rows are removed in the same exchange that
+    clusters rows for the window.
     """
     bucketed = df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col(time_col)))
+    if distinct:
+        bucketed = bucketed.repartition(key, "_bucket").distinct()
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col, tie_col)
     with_local_prev = bucketed.withColumn("_prev_local", F.lag(time_col).over(in_bucket))
     bucket_ends = bucketed.groupBy(key, "_bucket").agg(F.max(time_col).alias("_bucket_last"))
@@ -54,19 +59,21 @@ def previous_value(
     )
 
 
-def order_gaps(orders: DataFrame, bucket_unit: str = "hour") -> DataFrame:
+def order_gaps(orders: DataFrame, bucket_unit: str = "hour", distinct: bool = False) -> DataFrame:
     """Each order with the same customer's previous order time and the gap counted three ways.
 
     Orders are ordered by order_date, then order_id. calendar_days counts date
     boundaries, elapsed_days is seconds / 86,400, whole_days rounds that down.
+    With ``distinct`` the raw orders' repeated rows are removed on the way.
     """
     with_prev = previous_value(
-        orders.select("order_id", "customer_id", "order_date"),
+        orders.select("order_id", "customer_id", "order_date", "promotion_id"),
         "customer_id",
         "order_date",
         "order_id",
         bucket_unit=bucket_unit,
         out="prev_order_date",
+        distinct=distinct,
     )
     return with_prev.select(
         "order_id",

@@ -9,6 +9,7 @@ driver.  Assignment to given centroids is a column expression, not a join.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +67,20 @@ def registered_rfm(customers: DataFrame, orders: DataFrame, lines: DataFrame, as
 def standardize(df: DataFrame, columns=FEATURES, suffix: str = "_z") -> DataFrame:
     """Z-scores with the population standard deviation; 0 where the deviation is 0.
 
-    Means and deviations come from one aggregation, read as a scalar subquery.
+    Means and deviations come from one aggregation, fetched once like a fitted
+    scaler's parameters (two numbers per column), then applied as literals.
     """
     stats = df.agg(
         *[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in columns],
         *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in columns],
-    )
-    packed = stats.select(F.struct(*stats.columns)).scalar()
+    ).first()
     out = [F.col(c) for c in df.columns]
     for c in columns:
-        mean, sd = packed[f"m_{c}"], packed[f"s_{c}"]
-        z = F.when(sd == 0, F.lit(0.0)).otherwise((F.col(c).cast("double") - mean) / sd)
+        mean, sd = stats[f"m_{c}"], stats[f"s_{c}"]
+        if mean is None or sd is None or sd == 0:
+            z = F.lit(0.0)
+        else:
+            z = (F.col(c).cast("double") - F.lit(mean)) / F.lit(sd)
         out.append(z.alias(f"{c}{suffix}"))
     return df.select(*out)
 
@@ -128,6 +132,7 @@ def fit_kmeans(
     max_iter: int = 300,
     tol: float = 1e-9,
     features=Z_FEATURES,
+    parallel_restarts: int = 4,
 ) -> tuple[list[tuple[int, list[float]]], float]:
     """Euclidean k-means from ``restarts`` seeds (seed, seed+1, ...), keeping the lowest cost.
 
@@ -145,15 +150,18 @@ def fit_kmeans(
     vectors = vectors.repartition(spark.sparkContext.defaultParallelism, "customer_id").sortWithinPartitions(
         "customer_id"
     ).checkpoint(eager=True)
-    best_cost, best_centers = None, None
-    for i in range(restarts):
+    def fit(i: int):
         model = KMeans(
             k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features", initMode="k-means||"
         ).fit(vectors)
-        cost = float(model.summary.trainingCost)
-        log.info("k-means restart %d: cost %.6f after %d iterations", i, cost, model.summary.numIter)
-        if best_cost is None or cost < best_cost:
-            best_cost, best_centers = cost, [list(map(float, c)) for c in model.clusterCenters()]
+        log.info("k-means restart %d: cost %.6f after %d iterations", i, model.summary.trainingCost, model.summary.numIter)
+        return float(model.summary.trainingCost), i, [list(map(float, c)) for c in model.clusterCenters()]
+
+    # Restarts are independent jobs over the same checkpointed points; submitting
+    # them concurrently keeps the cluster busy while each one's small stages finish.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_restarts, restarts))) as pool:
+        fits = list(pool.map(fit, range(restarts)))
+    best_cost, _, best_centers = min(fits, key=lambda f: (f[0], f[1]))
     centroids = list(enumerate(best_centers))
     return centroids, best_cost
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import intervals, lines, sales
+from basketry.schema import ORDERS
 from basketry.sources.tables import ShopTables
 
 
@@ -86,7 +87,7 @@ def category_monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataF
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's previous order by the same customer and the gap."""
-    return intervals.order_gaps(ShopTables(spark, source_dir).orders(cluster_by=None))
+    return intervals.order_gaps(ShopTables(spark, source_dir).declared(ORDERS), distinct=True)
 
 
 def purchase_interval_stats(spark: SparkSession, source_dir: str) -> DataFrame:
