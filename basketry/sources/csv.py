@@ -88,15 +88,15 @@ def write_csv_table(df: DataFrame, path: str) -> None:
 def export_tables_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFrame:
     """Export each table to ``<target_dir>/<name>``; returns table_name and rows_written.
 
-    Row counts come from the written folders, read back with the table's own
-    schema, so the figure is what downstream tools will see.
+    The count is taken from the exported table itself, which for Parquet
+    sources comes from file footers rather than a second pass over the CSV.
     """
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name, df in tables.items():
         path = f"{target_dir.rstrip('/')}/{name}"
         write_csv_table(df, path)
-        rows.append((name, read_csv_table(spark, path, df.schema).count()))
+        rows.append((name, df.count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 
