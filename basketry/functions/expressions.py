@@ -67,9 +67,32 @@ def calendar_days(start: str | Column, end: str | Column) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
-    """Exact seconds from ``start`` to ``end`` as a bigint."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Exact whole seconds from ``start`` to ``end`` as a bigint, for times without a zone.
+
+    Built from calendar days and seconds of the day, so the session time zone
+    (and any daylight-saving change in it) never shifts the result.
+    """
+    start, end = _col(start), _col(end)
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint")
+    return days * F.lit(SECONDS_PER_DAY) + (_second_of_day(end) - _second_of_day(start)).cast("bigint")
+
+
+def timestamp_ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime, date or text, independent of any time zone."""
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        text = value.strftime("%Y-%m-%d %H:%M:%S")
+    elif isinstance(value, dt.date):
+        text = value.strftime("%Y-%m-%d 00:00:00")
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.config import ensure_checkpoint_dir
-from basketry.functions.expressions import to_amount, whole_days
+from basketry.functions.expressions import timestamp_ntz_literal, to_amount, whole_days
 from basketry.operators.rfm import customer_activity
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ CATEGORICAL_FEATURES = ("region", "acquisition_channel")
 
 
 def _cutoff_col(cutoff) -> Column:
-    return F.lit(cutoff).cast("timestamp_ntz")
+    return timestamp_ntz_literal(cutoff)
 
 
 def split_by_cutoff(orders: DataFrame, cutoff=DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:

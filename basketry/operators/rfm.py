@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.config import broadcast_if_small, ensure_checkpoint_dir
-from basketry.functions.expressions import to_amount, whole_days
+from basketry.functions.expressions import timestamp_ntz_literal, to_amount, whole_days
 from basketry.operators.lines import order_sums
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def default_as_of(orders: DataFrame):
 
 def rfm_metrics(orders: DataFrame, lines: DataFrame, as_of=None) -> DataFrame:
     """Recency (whole days to ``as_of``), frequency and monetary value per ordering customer."""
-    as_of_col = default_as_of(orders) if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = default_as_of(orders) if as_of is None else timestamp_ntz_literal(as_of)
     activity = customer_activity(orders, lines)
     return activity.select(
         "customer_id",

@@ -119,3 +119,19 @@ def test_features_ignore_orders_from_the_cutoff_on(shop, spark):
         shop.customers(), shop.orders().unionByName(extra), shop.lines().unionByName(more_lines)
     ).collect()
     assert sorted(base) == sorted(changed)
+
+
+def test_day_counts_ignore_the_session_time_zone(spark):
+    """Times have no zone: a daylight-saving change in the session zone shifts nothing."""
+    from basketry.functions.expressions import elapsed_seconds, timestamp_ntz_literal, whole_days
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.range(1).select(
+            elapsed_seconds(timestamp_ntz_literal("2025-03-08 12:00:00"), timestamp_ntz_literal("2025-03-09 12:00:00")).alias("s"),
+            whole_days(timestamp_ntz_literal("2025-11-01 23:30:00"), timestamp_ntz_literal("2025-11-02 23:30:00")).alias("d"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row["s"], row["d"]) == (86_400, 1)
