@@ -124,3 +124,12 @@ def test_cascade_delete_follows_foreign_keys(spark):
     assert sorted(r[0] for r in out["dim_customers"].collect()) == [2]
     assert sorted(r[0] for r in out["fact_orders"].collect()) == [11]
     assert sorted(r[0] for r in out["fact_order_items"].collect()) == [101, 103]
+
+
+def test_declared_tables_apply_defaults(spark, tmp_path):
+    warehouse.create_star_schema(spark, "ddl_check", str(tmp_path / "wh"))
+    spark.sql("INSERT INTO ddl_check.fact_order_items (order_item_id, order_id, product_id, unit_price) VALUES (1, 2, 3, 4.50)")
+    row = spark.table("ddl_check.fact_order_items").first()
+    assert (row["quantity"], row["discount_amount"]) == (1, D("0.00"))
+    cols = {f.name for f in spark.table("ddl_check.dim_customers").schema.fields}
+    assert {"clv_predicted", "customer_segment"} <= cols
