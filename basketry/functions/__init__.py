@@ -8,6 +8,7 @@ from basketry.functions.expressions import (
     line_net,
     month_key,
     months_between_keys,
+    parse_timestamp,
     percent_change,
     round_half_even,
     round_half_up,
@@ -25,6 +26,7 @@ __all__ = [
     "line_net",
     "month_key",
     "months_between_keys",
+    "parse_timestamp",
     "percent_change",
     "round_half_even",
     "round_half_up",

@@ -51,6 +51,11 @@ def to_amount(c: str | Column) -> Column:
     return _col(c).cast(AMOUNT)
 
 
+def parse_timestamp(text: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text to a timestamp without zone; text that does not match the format fails the job."""
+    return F.to_timestamp_ntz(_col(text), F.lit(fmt))
+
+
 def month_key(ts: str | Column) -> Column:
     """Calendar month of a date or timestamp as 'yyyy-MM'."""
     return F.date_format(_col(ts), "yyyy-MM")

@@ -106,6 +106,13 @@ def chi_square_test(experiment: DataFrame, correction: bool = True) -> DataFrame
     return chi_square_from_cells(ab_contingency(experiment), correction)
 
 
+def converter_amounts(experiment: DataFrame, arms=(CONTROL, TREATMENT)) -> DataFrame:
+    """Purchase amounts of converted users in the named arms (NULL amounts dropped, zeros kept)."""
+    return experiment.where(
+        F.col("group").isin(*arms) & (F.col("converted") == 1) & F.col("purchase_amount").isNotNull()
+    ).select("group", "purchase_amount")
+
+
 def welch_t_test(experiment: DataFrame, control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
     """Welch's two-sided t-test on converters' purchase amounts, control minus treatment.
 
@@ -113,7 +120,7 @@ def welch_t_test(experiment: DataFrame, control: str = CONTROL, treatment: str =
     NULL when an arm has fewer than two amounts or the variance sum is 0.
     """
     amount = F.col("purchase_amount")
-    sample = experiment.where((F.col("converted") == 1) & amount.isNotNull())
+    sample = converter_amounts(experiment, (control, treatment))
 
     def arm(name: str):
         return F.when(F.col("group") == F.lit(name), amount)

@@ -72,7 +72,7 @@ def classify_order_lines(lines: DataFrame, orders: DataFrame, products: DataFram
     Rules, in order: 'orphan_order' when order_id is not an order,
     'unknown_product' when product_id is not a product.
     """
-    conformed = conform_order_lines(lines)
+    conformed = conform(lines, ORDER_ITEMS).repartition("order_id").distinct()
     order_ids = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     product_ids = broadcast_if_small(
         products.select("product_id").distinct().withColumn("_has_product", F.lit(True))
@@ -93,6 +93,32 @@ def quarantine_order_lines(lines: DataFrame, orders: DataFrame, products: DataFr
     return accepted, quarantined
 
 
+def apply_promotions(lines: DataFrame, orders: DataFrame, products: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Price each line from the catalogue and its order's promotion.
+
+    unit_price becomes the product's list price and discount_amount
+    list price x quantity x the order's discount_pct, rounded half up to cents
+    (a NULL rate or an unknown code reads as 0). Lines without an order or a
+    known product drop out.
+    """
+    prices = broadcast_if_small(products.select("product_id", F.col("price").alias("_price")))
+    rates = broadcast_if_small(promotions.select("promotion_id", "discount_pct"))
+    priced = (
+        lines.join(orders.select("order_id", "promotion_id"), "order_id")
+        .join(prices, "product_id")
+        .join(rates, "promotion_id", "left")
+    )
+    rate = F.coalesce(F.col("discount_pct"), F.lit(0).cast("decimal(5,2)"))
+    return priced.select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "quantity",
+        F.col("_price").cast("decimal(10,2)").alias("unit_price"),
+        round_half_up(F.col("_price") * quantity_or_default() * rate, 2).cast("decimal(10,2)").alias("discount_amount"),
+    )
+
+
 def discount_audit(lines: DataFrame, orders: DataFrame, promotions: DataFrame) -> DataFrame:
     """Recompute each line's discount from its order's promotion and flag differences.
 

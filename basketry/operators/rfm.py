@@ -41,6 +41,29 @@ def customer_activity(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def customer_monetary(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Net spend per ordering customer (orders without lines add 0)."""
+    return customer_activity(orders, lines).select("customer_id", "monetary")
+
+
+def customer_frequency(orders: DataFrame) -> DataFrame:
+    """Distinct orders per customer."""
+    return orders.groupBy("customer_id").agg(F.count_distinct("order_id").cast("bigint").alias("frequency"))
+
+
+def customer_recency(orders: DataFrame, as_of=None) -> DataFrame:
+    """Whole days from each customer's last order to ``as_of`` (default: latest order plus one day)."""
+    as_of_col = default_as_of(orders) if as_of is None else timestamp_ntz_literal(as_of)
+    return orders.groupBy("customer_id").agg(F.max("order_date").alias("_last")).select(
+        "customer_id", whole_days(F.col("_last"), as_of_col).alias("recency")
+    )
+
+
+def rfm_with_profile(rfm_rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """RFM rows with the customer's profile columns (inner join: registered customers only)."""
+    return rfm_rows.join(customers.select("customer_id", "sign_up_date", "age", "region", "acquisition_channel"), "customer_id")
+
+
 def default_as_of(orders: DataFrame):
     """The latest order time of all orders plus one day, as a scalar-subquery column."""
     return orders.agg(F.max("order_date") + F.expr("INTERVAL 1 DAY")).scalar()

@@ -158,6 +158,16 @@ def conform(df: DataFrame, spec: TableSpec, fill_defaults: bool = True) -> DataF
     return df.select(*cols)
 
 
+def fill_defaults(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Replace NULLs in the named columns (for example measures left NULL by an outer join)."""
+    return df.select(
+        *[
+            F.coalesce(F.col(f"`{c}`"), F.lit(values[c]).cast(df.schema[c].dataType)).alias(c) if c in values else F.col(f"`{c}`")
+            for c in df.columns
+        ]
+    )
+
+
 def declared_ddl(spec: TableSpec, extra: tuple[ColumnSpec, ...] = ()) -> str:
     """Column list for CREATE TABLE, with VARCHAR lengths and DEFAULT values."""
     parts = []

@@ -59,6 +59,21 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def reload_table(spark: SparkSession, df: DataFrame, database: str, spec: TableSpec) -> None:
+    """Empty and refill a declared table, keeping its declared schema.
+
+    The rows are conformed to the declaration first (types, defaults); the
+    insert overwrites the table's contents but not its definition.
+    """
+    table = f"`{database}`.`{spec.name}`"
+    declared = [f.name for f in spark.table(table).schema.fields]
+    rows = conform(df, spec)
+    for name in declared:
+        if name not in rows.columns:
+            rows = rows.withColumn(name, F.lit(None).cast(spark.table(table).schema[name].dataType))
+    rows.select(*declared).write.insertInto(table, overwrite=True)
+
+
 def register_tables(spark: SparkSession, database: str, warehouse_dir: str, names) -> None:
     """Register (or refresh) warehouse folders as tables of ``database``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -135,3 +135,30 @@ def test_day_counts_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row["s"], row["d"]) == (86_400, 1)
+
+
+def test_catalogue_pricing_with_promotions(shop):
+    from basketry.operators.lines import apply_promotions
+
+    rows = {r["order_item_id"]: r for r in apply_promotions(shop.lines(), shop.orders(), shop.products(), shop.promotions()).collect()}
+    assert rows[2]["discount_amount"] == D("1.01") and rows[4]["unit_price"] == D("30.00")
+    assert all(r["discount_amount"] == D("0.00") for k, r in rows.items() if k != 2)
+
+
+def test_named_rfm_parts_agree_with_metrics(shop):
+    metrics = {r[0]: tuple(r[1:]) for r in rfm.rfm_metrics(shop.orders(), shop.lines()).collect()}
+    rec = {r[0]: r[1] for r in rfm.customer_recency(shop.orders()).collect()}
+    freq = {r[0]: r[1] for r in rfm.customer_frequency(shop.orders()).collect()}
+    mon = {r[0]: r[1] for r in rfm.customer_monetary(shop.orders(), shop.lines()).collect()}
+    assert metrics == {c: (rec[c], freq[c], mon[c]) for c in metrics}
+
+
+def test_parse_timestamp_and_fill_defaults(spark):
+    from basketry.functions.expressions import parse_timestamp
+    from basketry.schema import fill_defaults
+
+    row = spark.createDataFrame([("2025-01-02 03:04:05", None)], "t string, n int").select(
+        parse_timestamp("t").alias("t"), "n"
+    )
+    got = fill_defaults(row, {"n": 0}).first()
+    assert str(got["t"]) == "2025-01-02 03:04:05" and got["n"] == 0

@@ -133,3 +133,12 @@ def test_declared_tables_apply_defaults(spark, tmp_path):
     assert (row["quantity"], row["discount_amount"]) == (1, D("0.00"))
     cols = {f.name for f in spark.table("ddl_check.dim_customers").schema.fields}
     assert {"clv_predicted", "customer_segment"} <= cols
+
+
+def test_reload_table_keeps_declaration(spark, tmp_path):
+    warehouse.create_star_schema(spark, "reload_check", str(tmp_path / "wh"))
+    rows = spark.createDataFrame([(1, 2, 3, None, D("4.50"), None), (1, 2, 3, None, D("4.50"), None)], ORDER_ITEMS.struct)
+    for _ in range(2):
+        warehouse.reload_table(spark, rows, "reload_check", ORDER_ITEMS)
+    got = spark.table("reload_check.fact_order_items").collect()
+    assert len(got) == 2 and got[0]["quantity"] == 1 and got[0]["discount_amount"] == D("0.00")
