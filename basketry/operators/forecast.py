@@ -298,7 +298,7 @@ def clv_forecast(
     customer_id, future_spend and predicted_future_spend for every customer.
     """
     ensure_checkpoint_dir(spark)
-    dataset = clv_training_set(customers, orders, lines, cutoff)
+    dataset = clv_training_set(customers, orders, lines, cutoff).checkpoint(eager=True)
     flagged = holdout_flags(dataset, "customer_id", test_fraction, seed).checkpoint(eager=True)
     model = clv_fit(spark, flagged.where(~F.col("is_test")), trees=trees, max_depth=max_depth, seed=seed)
     scored = model.predict(flagged)

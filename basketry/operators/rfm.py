@@ -108,9 +108,19 @@ def standardize(df: DataFrame, columns=FEATURES, suffix: str = "_z") -> DataFram
     return df.select(*out)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, so later passes read it instead of recomputing."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def rfm_standardized(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Registered customers with orders and their z-scored recency, frequency and monetary value."""
-    z = standardize(registered_rfm(customers, orders, lines))
+    """Registered customers with orders and their z-scored recency, frequency and monetary value.
+
+    The per-customer RFM table is checkpointed once; the scaler statistics and
+    the scores both read it.
+    """
+    z = standardize(checkpointed(registered_rfm(customers, orders, lines)))
     return z.select("customer_id", *Z_FEATURES)
 
 
@@ -264,10 +274,7 @@ def segment_customers(
 
     One row per customer found in both the customer table and the orders.
     """
-    rfm = registered_rfm(customers, orders, lines)
-    z = standardize(rfm)
-    ensure_checkpoint_dir(spark)
-    z = z.checkpoint(eager=True)
+    z = standardize(checkpointed(registered_rfm(customers, orders, lines)))
     centroids, cost = fit_kmeans(spark, z.select("customer_id", *Z_FEATURES), k=k, restarts=restarts, seed=seed)
     log.info("kept k-means fit with cost %.6f", cost)
     clustered = nearest_centroid(z, centroids)
