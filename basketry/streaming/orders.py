@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketry.functions.expressions import line_net, month_key, to_amount
 from basketry.schema import ORDER_ITEMS, ORDERS
 from basketry.sources.merge import insert_new_rows, key_bounds, read_target, within
-from basketry.streaming.common import parquet_stream, read_parts, run_to_end, start, tag, write_batch_part, writer_name
+from basketry.streaming.common import parquet_stream, read_parts, start, tag, write_batch_part, writer_name
 
 ORDER_COLUMNS = [(c.name, c.dtype.simpleString()) for c in ORDERS.columns]
 LINE_COLUMNS = [(c.name, c.dtype.simpleString()) for c in ORDER_ITEMS.columns]
@@ -189,7 +189,3 @@ def read_customer_rfm(spark: SparkSession, state_dir: str) -> DataFrame:
         F.sum("orders").cast("bigint").alias("frequency"),
         to_amount(F.coalesce(F.sum("net"), F.lit(0))).alias("monetary"),
     )
-
-
-def run(query) -> None:
-    run_to_end(query)
