@@ -152,3 +152,42 @@ def purchase_intervals_elapsed(orders: DataFrame, k: int = 10) -> DataFrame:
     return stats.orderBy(
         F.col("total_orders").desc(), F.col("avg_days_between_orders").asc(), F.col("customer_id").asc()
     ).limit(k)
+
+
+def repeat_purchase_rate(orders: DataFrame, windows=(30, 60, 90), bucket_unit: str = "hour", distinct: bool = False) -> DataFrame:
+    """Share of each first-purchase month's new buyers who order again within N days.
+
+    A buyer's first order is the earliest by (order_date, order_id); the repeat
+    is the next order, found as the earliest order that has a previous one in
+    ``order_gaps``. "Within N days" means at most N x 86,400 elapsed seconds.
+    One row per first-purchase month and window. Buyers whose first order is
+    less than N days before the end of the data have had less time to return.
+    """
+    gaps = order_gaps(orders, bucket_unit=bucket_unit, distinct=distinct)
+    per_buyer = gaps.groupBy("customer_id").agg(
+        F.min("order_date").alias("_first"),
+        F.min(
+            F.when(
+                F.col("prev_order_date").isNotNull(),
+                F.struct("order_date", "order_id", elapsed_seconds("prev_order_date", "order_date").alias("s")),
+            )
+        ).alias("_second"),
+    )
+    repeat_seconds = F.col("_second.s")
+    per_month = per_buyer.groupBy(F.date_format("_first", "yyyy-MM").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("new_buyers"),
+        *[F.count_if(repeat_seconds <= F.lit(w * SECONDS_PER_DAY)).alias(f"_r{w}") for w in windows],
+    )
+    rows = F.array(
+        *[
+            F.struct(F.lit(w).cast("int").alias("window_days"), F.col(f"_r{w}").cast("bigint").alias("repeat_buyers"))
+            for w in windows
+        ]
+    )
+    return per_month.select("cohort_month", F.col("new_buyers").cast("bigint").alias("new_buyers"), F.inline(rows)).select(
+        "cohort_month",
+        "window_days",
+        "new_buyers",
+        "repeat_buyers",
+        (F.col("repeat_buyers") / F.col("new_buyers")).alias("repeat_rate"),
+    )

@@ -103,3 +103,8 @@ def purchase_intervals_calendar(spark: SparkSession, source_dir: str, k: int = 1
 def purchase_intervals_elapsed(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top repeat customers with mean elapsed-day gap to one decimal."""
     return intervals.purchase_intervals_elapsed(ShopTables(spark, source_dir).orders(cluster_by=None), k)
+
+
+def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-purchase month's new buyers who return within 30, 60 and 90 days."""
+    return intervals.repeat_purchase_rate(ShopTables(spark, source_dir).declared(ORDERS), distinct=True)

@@ -162,3 +162,11 @@ def test_parse_timestamp_and_fill_defaults(spark):
     )
     got = fill_defaults(row, {"n": 0}).first()
     assert str(got["t"]) == "2025-01-02 03:04:05" and got["n"] == 0
+
+
+def test_repeat_purchase_rate_counts_next_order(shop):
+    got = {(r[0], r[1]): (r[2], r[3]) for r in intervals.repeat_purchase_rate(shop.orders()).collect()}
+    # Customer 1 returns after 6 hours, customer 2 twice at the same second, customer 3 never.
+    assert got[("2025-01", 30)] == (1, 1)
+    assert got[("2025-03", 30)] == (1, 1)
+    assert got[("2026-01", 90)] == (1, 0)
