@@ -28,13 +28,14 @@ NUMERIC_FEATURES = ("age", "recency", "frequency", "monetary")
 CATEGORICAL_FEATURES = ("region", "acquisition_channel")
 
 
-def _cutoff_col(cutoff) -> Column:
+def cutoff_literal(cutoff) -> Column:
+    """The cutoff as a TIMESTAMP_NTZ literal."""
     return timestamp_ntz_literal(cutoff)
 
 
 def split_by_cutoff(orders: DataFrame, cutoff=DEFAULT_CUTOFF) -> tuple[DataFrame, DataFrame]:
     """(history, future): orders before the cutoff, and at or after it."""
-    c = _cutoff_col(cutoff)
+    c = cutoff_literal(cutoff)
     return orders.where(F.col("order_date") < c), orders.where(F.col("order_date") >= c)
 
 
@@ -60,7 +61,7 @@ def clv_features(
         "age",
         "region",
         "acquisition_channel",
-        F.coalesce(whole_days(F.col("last_order_date"), _cutoff_col(cutoff)), F.lit(default_recency))
+        F.coalesce(whole_days(F.col("last_order_date"), cutoff_literal(cutoff)), F.lit(default_recency))
         .cast("bigint")
         .alias("recency"),
         F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"),

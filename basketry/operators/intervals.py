@@ -33,18 +33,13 @@ def previous_value(
     tie_col: str,
     bucket_unit: str = "hour",
     out: str = "prev_value",
-    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the ``time_col`` of the previous row within ``key`` ordered by (time_col, tie_col).
 
     Rows are split into (key, time bucket) groups for the ordered scan, so a
-    single key's rows spread over as many tasks as it has buckets. With
-    ``distinct`` identical repeated rows are removed in the same exchange that
-    clusters rows for the window.
+    single key's rows spread over as many tasks as it has buckets.
     """
     bucketed = df.withColumn("_bucket", F.date_trunc(bucket_unit, F.col(time_col)))
-    if distinct:
-        bucketed = bucketed.repartition(key, "_bucket").distinct()
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time_col, tie_col)
     with_local_prev = bucketed.withColumn("_prev_local", F.lag(time_col).over(in_bucket))
     bucket_ends = bucketed.groupBy(key, "_bucket").agg(F.max(time_col).alias("_bucket_last"))
@@ -59,21 +54,19 @@ def previous_value(
     )
 
 
-def order_gaps(orders: DataFrame, bucket_unit: str = "hour", distinct: bool = False) -> DataFrame:
+def order_gaps(orders: DataFrame, bucket_unit: str = "hour") -> DataFrame:
     """Each order with the same customer's previous order time and the gap counted three ways.
 
     Orders are ordered by order_date, then order_id. calendar_days counts date
     boundaries, elapsed_days is seconds / 86,400, whole_days rounds that down.
-    With ``distinct`` the raw orders' repeated rows are removed on the way.
     """
     with_prev = previous_value(
-        orders.select("order_id", "customer_id", "order_date", "promotion_id"),
+        orders.select("order_id", "customer_id", "order_date"),
         "customer_id",
         "order_date",
         "order_id",
         bucket_unit=bucket_unit,
         out="prev_order_date",
-        distinct=distinct,
     )
     return with_prev.select(
         "order_id",
@@ -154,7 +147,7 @@ def purchase_intervals_elapsed(orders: DataFrame, k: int = 10) -> DataFrame:
     ).limit(k)
 
 
-def repeat_purchase_rate(orders: DataFrame, windows=(30, 60, 90), bucket_unit: str = "hour", distinct: bool = False) -> DataFrame:
+def repeat_purchase_rate(orders: DataFrame, windows=(30, 60, 90), bucket_unit: str = "hour") -> DataFrame:
     """Share of each first-purchase month's new buyers who order again within N days.
 
     A buyer's first order is the earliest by (order_date, order_id); the repeat
@@ -163,7 +156,7 @@ def repeat_purchase_rate(orders: DataFrame, windows=(30, 60, 90), bucket_unit: s
     One row per first-purchase month and window. Buyers whose first order is
     less than N days before the end of the data have had less time to return.
     """
-    gaps = order_gaps(orders, bucket_unit=bucket_unit, distinct=distinct)
+    gaps = order_gaps(orders, bucket_unit=bucket_unit)
     per_buyer = gaps.groupBy("customer_id").agg(
         F.min("order_date").alias("_first"),
         F.min(

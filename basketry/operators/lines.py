@@ -72,7 +72,7 @@ def classify_order_lines(lines: DataFrame, orders: DataFrame, products: DataFram
     Rules, in order: 'orphan_order' when order_id is not an order,
     'unknown_product' when product_id is not a product.
     """
-    conformed = conform(lines, ORDER_ITEMS).repartition("order_id").distinct()
+    conformed = conform(lines, ORDER_ITEMS).dropDuplicates(["order_item_id"])
     order_ids = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     product_ids = broadcast_if_small(
         products.select("product_id").distinct().withColumn("_has_product", F.lit(True))

@@ -21,4 +21,4 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least 1% of order lines."""
-    return approx.approx_top_products(ShopTables(spark, source_dir).lines(cluster_by=None))
+    return approx.approx_top_products(ShopTables(spark, source_dir).lines())

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import intervals, lines, sales
-from basketry.schema import ORDERS
 from basketry.sources.tables import ShopTables
 
 
 def line_net_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct order line's net amount."""
-    return lines.line_net_amounts(ShopTables(spark, source_dir).lines(cluster_by=None))
+    return lines.line_net_amounts(ShopTables(spark, source_dir).lines())
 
 
 def conform_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,13 +45,13 @@ def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units and net revenue per category and product name."""
     t = ShopTables(spark, source_dir)
-    return sales.product_sales(t.lines(cluster_by=None), t.products())
+    return sales.product_sales(t.lines(), t.products())
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str, n: int = 3) -> DataFrame:
     """The n best-selling product names per category, ties kept."""
     t = ShopTables(spark, source_dir)
-    return sales.top_products_by_category(t.lines(cluster_by=None), t.products(), n)
+    return sales.top_products_by_category(t.lines(), t.products(), n)
 
 
 def promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ def promotion_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_margin_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units, revenue, cost of goods and margin per category."""
     t = ShopTables(spark, source_dir)
-    return sales.product_margin_by_category(t.lines(cluster_by=None), t.products())
+    return sales.product_margin_by_category(t.lines(), t.products())
 
 
 def revenue_by_region_channel(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -87,24 +86,24 @@ def category_monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataF
 
 def order_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's previous order by the same customer and the gap."""
-    return intervals.order_gaps(ShopTables(spark, source_dir).declared(ORDERS), distinct=True)
+    return intervals.order_gaps(ShopTables(spark, source_dir).orders())
 
 
 def purchase_interval_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean gaps per repeat customer."""
-    return intervals.purchase_interval_stats(ShopTables(spark, source_dir).orders(cluster_by=None))
+    return intervals.purchase_interval_stats(ShopTables(spark, source_dir).orders())
 
 
 def purchase_intervals_calendar(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top repeat customers with mean calendar-day gap."""
-    return intervals.purchase_intervals_calendar(ShopTables(spark, source_dir).orders(cluster_by=None), k)
+    return intervals.purchase_intervals_calendar(ShopTables(spark, source_dir).orders(), k)
 
 
 def purchase_intervals_elapsed(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Top repeat customers with mean elapsed-day gap to one decimal."""
-    return intervals.purchase_intervals_elapsed(ShopTables(spark, source_dir).orders(cluster_by=None), k)
+    return intervals.purchase_intervals_elapsed(ShopTables(spark, source_dir).orders(), k)
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-purchase month's new buyers who return within 30, 60 and 90 days."""
-    return intervals.repeat_purchase_rate(ShopTables(spark, source_dir).declared(ORDERS), distinct=True)
+    return intervals.repeat_purchase_rate(ShopTables(spark, source_dir).orders())

@@ -2,16 +2,18 @@
 
 The raw extracts are not cleaned: fact tables carry identical repeated rows.
 Every report counts such a row once, so the accessors here return each table
-with repeated rows removed, hash-clustered on the key that the next join or
-aggregation uses.  Spark then reuses that one shuffle for the de-duplication,
-the join and the grouping instead of shuffling the table twice.
+with repeated rows removed.  Each table's rule is that rows sharing its key
+are identical copies, so removing copies is a de-duplication on the key: it
+runs as a partial (map-side) aggregation followed by one shuffle on the key.
+A row sent a million times therefore crosses the network once per map task,
+and the output is already clustered on the key for the join with orders.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketry.schema import (
     CUSTOMERS,
@@ -24,16 +26,14 @@ from basketry.schema import (
 )
 
 
-def distinct_rows(df: DataFrame, *cluster_by: str) -> DataFrame:
+def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     """Remove identical repeated rows.
 
-    With ``cluster_by`` the rows are first hash-partitioned on those columns;
-    because they are a subset of the whole row, the de-duplication needs no
-    second shuffle and a following join or aggregation on them needs none either.
+    With ``key`` (a column whose equal values mark copies of one row), rows are
+    de-duplicated on the key; without it, on the whole row. Both combine
+    copies map-side before the shuffle.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    return df.distinct()
+    return df.dropDuplicates([key]) if key else df.distinct()
 
 
 class ShopTables:
@@ -71,19 +71,25 @@ class ShopTables:
     # De-duplicated accessors ------------------------------------------------
 
     def promotions(self) -> DataFrame:
-        return distinct_rows(self.declared(PROMOTIONS))
+        return distinct_rows(self.declared(PROMOTIONS), "promotion_id")
 
     def products(self) -> DataFrame:
-        return distinct_rows(self.declared(PRODUCTS))
+        return distinct_rows(self.declared(PRODUCTS), "product_id")
 
-    def customers(self, cluster_by: str | None = "customer_id") -> DataFrame:
-        return distinct_rows(self.declared(CUSTOMERS), *([cluster_by] if cluster_by else []))
+    def customers(self) -> DataFrame:
+        return distinct_rows(self.declared(CUSTOMERS), "customer_id")
 
-    def orders(self, cluster_by: str | None = "order_id") -> DataFrame:
-        return distinct_rows(self.declared(ORDERS), *([cluster_by] if cluster_by else []))
+    def orders(self, where: Column | None = None) -> DataFrame:
+        """Distinct orders; ``where`` filters before de-duplication so it reaches the Parquet scan.
 
-    def lines(self, cluster_by: str | None = "order_id") -> DataFrame:
-        return distinct_rows(self.declared(ORDER_ITEMS), *([cluster_by] if cluster_by else []))
+        Copies of an order are identical, so filtering first keeps exactly the
+        orders that filtering afterwards would keep.
+        """
+        raw = self.declared(ORDERS)
+        return distinct_rows(raw if where is None else raw.where(where), "order_id")
 
-    def experiment(self, cluster_by: str | None = None) -> DataFrame:
-        return distinct_rows(self.declared(EXPERIMENT), *([cluster_by] if cluster_by else []))
+    def lines(self) -> DataFrame:
+        return distinct_rows(self.declared(ORDER_ITEMS), "order_item_id")
+
+    def experiment(self) -> DataFrame:
+        return distinct_rows(self.declared(EXPERIMENT), "user_id")

@@ -50,7 +50,7 @@ def test_order_value_quantiles_within_one_percent_of_rank(shop):
 
 
 def test_frequent_products_meet_support(shop):
-    lines = shop.lines(cluster_by=None)
+    lines = shop.lines()
     total = lines.count()
     got = {r[0]: r[1] for r in approx.approx_top_products(lines).collect()}
     exact = {r[0]: r[1] for r in lines.groupBy("product_id").count().collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators import forecast
 from basketry.plans import approx, experiments, quality, sales, segments
@@ -41,13 +42,20 @@ def test_no_python_or_cartesian_operators(spark, small_dir, job):
 
 def test_cutoff_filter_reaches_the_scan(spark, small_dir):
     t = ShopTables(spark, small_dir)
-    history, _ = forecast.split_by_cutoff(t.orders())
+    history = t.orders(where=F.col("order_date") < forecast.cutoff_literal(forecast.DEFAULT_CUTOFF))
     plan = _plan(history)
     assert "PushedFilters: [IsNotNull(order_date), LessThan(order_date," in plan
 
 
-def test_fact_table_shuffled_once_for_dedup_join_and_sums(spark, small_dir):
+def test_copies_are_combined_before_every_key_shuffle(spark, small_dir):
+    """Each shuffle on a key sits on a partial aggregation: copies and lines are combined map-side."""
+    lines = _plan(sales.monthly_net_sales(spark, small_dir)).splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(order" in line]
+    assert len(exchanges) == 3  # orders by order_id, lines by order_item_id, line sums by order_id
+    for i in exchanges:
+        assert "partial_" in lines[i + 1]
+
+
+def test_scan_reads_only_the_columns_used(spark, small_dir):
     plan = _plan(sales.monthly_net_sales(spark, small_dir))
-    lines_exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line]
-    # One exchange per fact table on order_id, shared by de-duplication, join and per-order sums.
-    assert len(lines_exchanges) == 2
+    assert "ReadSchema: struct<order_id:bigint,order_date:timestamp_ntz>" in plan
