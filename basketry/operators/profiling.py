@@ -51,6 +51,22 @@ def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return df.orderBy(F.col(key).asc()).limit(n)
 
 
+def line_figures(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """List-price net revenue and mean units per order from one pass over the lines.
+
+    Lines are summed per order first (units, and list-price net of lines with a
+    known product), then once more over all orders.
+    """
+    per_order = list_price_sales(lines, products).groupBy("order_id").agg(
+        F.sum(quantity_or_default()).alias("units"),
+        F.sum("net_sales").alias("net"),
+    )
+    return per_order.agg(
+        to_amount(F.coalesce(F.sum("net"), F.lit(0))).alias("total_net_revenue"),
+        (F.sum("units") / F.count(F.lit(1))).cast("double").alias("avg_items_per_order"),
+    )
+
+
 def eda_report(
     spark: SparkSession,
     raw_tables: dict[str, DataFrame],
@@ -60,21 +76,17 @@ def eda_report(
     """One row: raw row counts of the five tables, list-price net revenue, mean units per order.
 
     ``raw_tables`` are as stored (repeated rows count); ``lines`` are the
-    distinct order lines. Each figure is a scalar subquery, so the row is one
-    lazy plan.
+    distinct order lines. Row counts are scalar subqueries answered from file
+    footers; both line figures come from a single pass.
     """
-    counts = {
-        name: df.agg(F.count(F.lit(1))).scalar()
-        for name, df in raw_tables.items()
-    }
-    revenue = total_net_revenue(lines, products).scalar()
-    mean_units = avg_items_per_order(lines).scalar()
-    return spark.range(1).select(
+    counts = {name: df.agg(F.count(F.lit(1))).scalar() for name, df in raw_tables.items()}
+    figures = line_figures(lines, products)
+    return figures.select(
         counts["dim_promotions"].cast("bigint").alias("promotions_rows"),
         counts["dim_products"].cast("bigint").alias("products_rows"),
         counts["dim_customers"].cast("bigint").alias("customers_rows"),
         counts["fact_orders"].cast("bigint").alias("orders_rows"),
         counts["fact_order_items"].cast("bigint").alias("order_items_rows"),
-        revenue.alias("total_net_revenue"),
-        mean_units.alias("avg_items_per_order"),
+        "total_net_revenue",
+        "avg_items_per_order",
     )
