@@ -51,7 +51,8 @@ def approx_top_products(lines: DataFrame, support: float = 0.01) -> DataFrame:
     are exact, which meets any error bound.
     """
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = lines.agg(F.count(F.lit(1))).scalar()
+    # The total is summed over the small per-product table, not recounted from the lines.
+    total = per_product.agg(F.sum("est_lines")).scalar()
     share = Fraction(str(support))
     # est / total >= support, compared exactly in integers.
     enough = F.col("est_lines") * F.lit(share.denominator) >= total * F.lit(share.numerator)
