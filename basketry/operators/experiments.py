@@ -165,19 +165,21 @@ def ab_test_analysis(
     mean converter amount for order value. ``significant`` is p < alpha, false
     when p is NULL.
     """
-    chi = chi_square_test(experiment, correction=True)
-    shares = experiment.agg(
-        (F.sum(F.when(F.col("group") == treatment, F.col("converted")))
-         / F.count(F.when(F.col("group") == treatment, F.lit(1)))).alias("_t_share"),
-        (F.sum(F.when(F.col("group") == control, F.col("converted")))
-         / F.count(F.when(F.col("group") == control, F.lit(1)))).alias("_c_share"),
-    )
+    cells = ab_contingency(experiment)
+    chi = chi_square_from_cells(cells, correction=True)
+
+    def share(arm: str):
+        in_arm = F.col("group") == F.lit(arm)
+        return F.sum(F.when(in_arm, F.col("converted") * F.col("observed"))) / F.sum(F.when(in_arm, F.col("observed")))
+
+    # Converted shares come from the few contingency cells, not another pass over the users.
+    difference = cells.agg((share(treatment) - share(control)).cast("double")).scalar()
     conversion = chi.select(
         F.lit("conversion").alias("test"),
         F.col("statistic").cast("double").alias("statistic"),
         F.col("dof").cast("double").alias("dof"),
         F.col("p_value").cast("double").alias("p_value"),
-        (shares.select((F.col("_t_share") - F.col("_c_share")).cast("double")).scalar()).alias("difference"),
+        difference.alias("difference"),
     )
     welch = welch_t_test(experiment, control, treatment).select(
         F.lit("order_value").alias("test"),
