@@ -49,7 +49,7 @@ def test_standardize_uses_population_deviation_and_zero_for_constants(spark):
     assert got == {1: (-1.0, 0.0), 2: (1.0, 0.0)}
 
 
-@pytest.mark.parametrize("n", [1, 5, 15, 781, 1001])
+@pytest.mark.parametrize("n", [0, 1, 5, 15, 781, 1001])
 def test_holdout_has_exact_size(spark, n):
     df = spark.range(n).select((F.col("id") * 7919 + 3).alias("customer_id"))
     flagged = forecast.holdout_flags(df, "customer_id", 0.2, 42)
