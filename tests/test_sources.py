@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketry.operators import quality
 from basketry.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SPECS
