@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketry.llm.decontamination import find_benchmark_passages
 from basketry.llm.jaccard import ngram_jaccard_join
+from basketry.llm.packing import pack_texts
+from basketry.llm.quality import ByteNetwork, fit_quality, score_quality
+
+QUALITY_EXAMPLES = 6000
+QUALITY_CUT = 0.3
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -14,3 +21,47 @@ def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's group of texts that share three quarters of their five-word runs."""
     return ngram_jaccard_join(_table(spark, source_dir, "documents"))
+
+
+def held_out() -> F.Column:
+    """Whether a document's quality label is kept from training: a fifth of all ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_network(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
+    """The quality network, fitted to ``QUALITY_EXAMPLES`` labelled documents at most.
+
+    The examples are chosen by a hash of the id, never from the held-out fifth.
+    """
+    known = labels.where(~held_out()).where("quality is not null").select("doc_id", F.col("quality").alias("label"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(QUALITY_EXAMPLES)
+    return fit_quality(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability of good quality, and whether its label was held out."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = score_quality(docs, quality_network(docs, _table(spark, source_dir, "labels")))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and of which items."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, _table(spark, source_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["last"] - hit["first"] + 1)
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document's bytes lie in training sequences of 8 KiB."""
+    return pack_texts(_table(spark, source_dir, "documents"))
