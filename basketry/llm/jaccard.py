@@ -25,8 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.batches import pieces, runs
-from basketry.llm.links import components, saved
+from basketry.llm.batches import pieces
+from basketry.llm.blocks import blocks_by_key, linked_components
+from basketry.llm.links import saved
 from basketry.llm.shingles import mix, shingle_sets
 from basketry.llm.signature_tree import linked
 
@@ -82,54 +83,11 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, n_keys: int) -> Iterato
 def _contents(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, 1):
         sets = [s.tobytes() for s in shingle_sets(piece.column(1), width)]
-        yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sets, pa.binary())], ["set_id", "hashes"])
+        yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(sets, pa.binary())], ["node", "payload"])
 
 
-def _link_groups(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links inside each run of rows (block, part, set_id, root, hashes) with one block and part."""
-    for group in runs(batches, 2):
-        ids, first = np.unique(group.column(2).to_numpy(), return_index=True)
-        held = group.column(4)
-        sets = [np.frombuffer(held[int(k)].as_buffer(), dtype=np.uint64) for k in first]
-        pairs = linked(sets, percent, group.column(3).to_numpy()[first])
-        if pairs:
-            left, right = np.array(pairs).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right])], ["a", "b"])
-
-
-def _links(members: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """Links among members (block, part, set_id, root) that share block and part."""
-    rows = members.join(contents, "set_id").select("block", "part", "set_id", "root", "hashes")
-    grouped = rows.repartition("block", "part").sortWithinPartitions("block", "part")
-    return grouped.mapInArrow(partial(_link_groups, percent=percent), "a long, b long")
-
-
-def _chunk_pairs(large: DataFrame, roots: DataFrame) -> DataFrame:
-    """Members of large blocks, repeated for each pair of chunks that may still join components.
-
-    A component that fills half a chunk gets chunks of its own; pairs of two such chunks
-    of one component are left out. The others go to mixed chunks.
-    """
-    named = large.join(roots, F.col("set_id") == F.col("node"), "left")
-    named = named.select("block", "set_id", "n", F.coalesce("root", "set_id").alias("root"))
-    weight = named.groupBy("block", "root").agg(F.sum("n").alias("weight"))
-    own = F.col("weight") > CHUNK_HASHES // 2
-    mixed = weight.where(~own).groupBy("block").agg(F.sum("weight").alias("rest"))
-    plan = weight.join(mixed, "block", "left").select(
-        "block",
-        "root",
-        F.when(own, F.col("root")).alias("whole"),
-        F.ceil(F.when(own, F.col("weight")).otherwise(F.col("rest")) / CHUNK_HASHES).alias("cuts"),
-    )
-    chunked = named.join(plan, ["block", "root"]).withColumn(
-        "chunk", F.xxhash64(F.coalesce("whole", F.lit(0)), F.pmod(F.xxhash64("set_id"), "cuts"))
-    )
-    chunks = chunked.groupBy("block", "chunk").agg(F.max("whole").alias("whole"))
-    other = chunks.select("block", F.col("chunk").alias("with"), F.col("whole").alias("with_whole"))
-    pairs = chunks.join(other, "block").where("chunk <= with and not (whole <=> with_whole and whole is not null)")
-    part = F.xxhash64("chunk", "with").alias("part")
-    sides = pairs.select("block", F.explode(F.array_distinct(F.array("chunk", "with"))).alias("chunk"), part)
-    return chunked.join(sides, ["block", "chunk"]).select("block", "part", "set_id", "root")
+def _tree_links(payloads: list[memoryview], known: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    return linked([np.frombuffer(p, dtype=np.uint64) for p in payloads], percent, known)
 
 
 def ngram_jaccard_join(
@@ -154,24 +112,16 @@ def ngram_jaccard_join(
     )
     full = signed.where("set_id is not null")
     sets = full.groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n"))
-    keyed = full.groupBy("set_id").agg(F.first("keys").alias("keys")).select("set_id", F.explode("keys").alias("key"))
-    leads = keyed.groupBy("key").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last"))
-    members = keyed.join(leads.where("block < last"), "key").select("block", "set_id").distinct()
-    members = saved(members.join(sets.select("set_id", "n"), "set_id"))
-
-    wanted = members.select("set_id").distinct().join(sets, "set_id").select("set_id", F.col("first_id").alias("id"))
-    texts = source.join(wanted, "id").select("set_id", "text").dropDuplicates(["set_id"])
-    contents = saved(texts.mapInArrow(partial(_contents, width=width), "set_id long, hashes binary"))
-
-    cuts = members.groupBy("block").agg(F.ceil(F.sum("n") / CHUNK_HASHES).alias("cuts"))
-    cut = members.join(cuts, "block")
-    part = F.pmod(F.xxhash64("set_id"), "cuts").alias("part")
-    links = saved(_links(cut.select("block", part, "set_id", F.col("set_id").alias("root")), contents, percent))
-    roots = components(links)
-    large = cut.where("cuts > 1").drop("cuts")
-    if large.take(1):
-        links = links.union(_links(_chunk_pairs(large, roots), contents, percent))
-        roots = components(links)
+    keyed = full.groupBy("set_id").agg(F.first("keys").alias("keys"))
+    members = blocks_by_key(keyed.select(F.col("set_id").alias("node"), F.explode("keys").alias("key")))
+    members = saved(members.join(sets.select(F.col("set_id").alias("node"), F.col("n").alias("size")), "node"))
+
+    wanted = members.select(F.col("node").alias("set_id")).distinct().join(sets, "set_id")
+    texts = source.join(wanted.select("set_id", F.col("first_id").alias("id")), "id").select("set_id", "text")
+    contents = texts.dropDuplicates(["set_id"]).mapInArrow(
+        partial(_contents, width=width), "node long, payload binary"
+    )
+    roots = linked_components(members, saved(contents), partial(_tree_links, percent=percent), CHUNK_HASHES)
 
     placed = sets.join(roots, F.col("set_id") == F.col("node"), "left")
     placed = placed.select("set_id", "first_id", F.coalesce("root", "set_id").alias("root"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.decontamination import find_benchmark_passages
+from basketry.llm.embeddings import near_duplicate_vectors
 from basketry.llm.jaccard import ngram_jaccard_join
 from basketry.llm.packing import pack_texts
 from basketry.llm.quality import ByteNetwork, fit_quality, score_quality
@@ -65,3 +66,8 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each document's bytes lie in training sequences of 8 KiB."""
     return pack_texts(_table(spark, source_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding's links at cosine 0.9 or more, and the component they form."""
+    return near_duplicate_vectors(_table(spark, source_dir, "embeddings"))

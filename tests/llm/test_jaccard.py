@@ -78,7 +78,7 @@ def test_odd_rows(spark):
     rows = [
         (1, None), (2, ""), (3, " \t\n"), (4, "One two"), (5, "one  TWO"), (6, "one two three"),
         (7, long_text), (8, long_text + " end"), (9, "É a"), (10, "é a"), (11, "x" * 3_000_000),
-    ]
+    ]
     got = {r[0]: (r[1], r[2]) for r in joined(spark, rows)}
     assert got == {r[0]: (r[1], r[2]) for r in compared(rows)}
     assert got[1] == (0, 1) and got[5] == (1, 4) and got[8][1] == 7 and got[10][1] == 10

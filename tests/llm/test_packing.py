@@ -42,7 +42,7 @@ def test_tightest_compatible_bin():
         fits = [
             b[0] for b in bins
             if b[0] >= length and source % SOURCE_BITS not in b[1] and cluster % CLUSTER_BITS not in b[2]
-        ]
+        ]
         if fits:
             assert bins[bin_id][0] == min(fits)
         else:
