@@ -2,17 +2,32 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.config import work_dir
 from basketry.llm.decontamination import find_benchmark_passages
 from basketry.llm.embeddings import near_duplicate_vectors
+from basketry.llm.html_text import extract_main_text
 from basketry.llm.jaccard import ngram_jaccard_join
+from basketry.llm.licenses import find_licenses
 from basketry.llm.packing import pack_texts
 from basketry.llm.quality import ByteNetwork, fit_quality, score_quality
+from basketry.llm.reputation import Rule, filter_urls
+from basketry.llm.sharding import assign_shards
+from basketry.llm.warc import read_warc, write_warc
 
 QUALITY_EXAMPLES = 6000
 QUALITY_CUT = 0.3
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -71,3 +86,52 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each embedding's links at cosine 0.9 or more, and the component they form."""
     return near_duplicate_vectors(_table(spark, source_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages may be used, by rules for their urls and by the reputation of their hosts.
+
+    A page's url ends with the id of its document, so the document's quality label is the
+    outcome of the page.
+    """
+    pages = _table(spark, source_dir, "pages").select("page_id", "url")
+    doc_id = F.regexp_extract("url", r"(?s)://[^/?#]*/[^/?#]*/(\d{1,18})", 1).try_cast("long")
+    labels = _table(spark, source_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("bad"))
+    outcomes = pages.select("url", doc_id.alias("doc_id")).join(labels, "doc_id").select("url", "bad")
+    return filter_urls(pages, outcomes, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_share")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in a new folder and list the records that are read back."""
+    folder = work_dir(spark, "warc", uuid4().hex)
+    write_warc(_table(spark, source_dir, "pages"), folder)
+    return read_warc(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen shards of equal bytes, each of documents that are alike in length, source and language."""
+    docs = _table(spark, source_dir, "documents")
+    placed = assign_shards(docs, ["n_chars", "source", "lang"], shards=16)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The license notices in each document, and the first one's license."""
+    found = find_licenses(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.get("notices", F.lit(0))["license"].alias("license"), "notices")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = extract_main_text(_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
