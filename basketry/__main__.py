@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+from inspect import signature
 
 from basketry.plans import approx, experiments, forecast, quality, sales, segments, streams, warehouse
 from basketry.session import build_session
@@ -24,7 +25,9 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
-                if name not in ("default_output", "default_warehouse", "erase_customers", "publish_to_relational_db"):
+                first, second, *others = signature(fn).parameters.values()
+                runs_on_a_folder = second.name == "source_dir" and all(p.default is not p.empty for p in others)
+                if first.name == "spark" and runs_on_a_folder and name != "default_warehouse":
                     found[name] = fn
     return found
 

@@ -10,6 +10,7 @@ from basketry.functions.expressions import (
     months_between_keys,
     parse_timestamp,
     percent_change,
+    rounded_ratio,
     round_half_even,
     round_half_up,
     to_amount,
@@ -28,6 +29,7 @@ __all__ = [
     "months_between_keys",
     "parse_timestamp",
     "percent_change",
+    "rounded_ratio",
     "round_half_even",
     "round_half_up",
     "student_t_two_sided",

@@ -130,6 +130,23 @@ def percent_change(current: str | Column, previous: str | Column) -> Column:
     return F.try_divide((current - previous) * F.lit(100), previous)
 
 
+def rounded_ratio(numerator: str | Column, denominator: str | Column, places: int = 2, half_even: bool = False) -> Column:
+    """numerator / denominator, rounded once from the exact quotient; NULL when the denominator is 0 or NULL.
+
+    Both are whole numbers or money with 2 places. Halves go away from zero, or to the
+    even neighbour with ``half_even``. The quotient and its remainder are integers, so no
+    digit is cut off before rounding.
+    """
+    top, bottom = _col(numerator), _col(denominator)
+    sign = F.when((top < 0) != (bottom < 0), -1).otherwise(1)
+    top = (F.abs(top) * 100 * 10**places).cast("decimal(38,0)")
+    bottom = F.nullif((F.abs(bottom) * 100).cast("decimal(38,0)"), F.lit(0))
+    whole = F.call_function("div", top, bottom)
+    twice_left = (top - whole * bottom) * 2
+    up = (twice_left > bottom) | ((twice_left == bottom) & (F.lit(not half_even) | (whole % 2 == 1)))
+    return (sign * (whole + up.cast("int")) / F.lit(10**places)).cast(f"decimal(38,{places})")
+
+
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:
     """numerator / denominator as a double; NULL when the denominator is 0 or NULL."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.expressions import round_half_even
+from basketry.functions.expressions import rounded_ratio
 from basketry.functions.stats import chi_square_upper_tail, student_t_two_sided
 
 CONTROL = "Control"
@@ -30,14 +30,14 @@ def arm_sums(experiment: DataFrame) -> DataFrame:
 
 def summary_from_sums(sums: DataFrame) -> DataFrame:
     """Rates from per-arm sums, rounded half to even to 2 places from exact decimals."""
-    rate = F.col("converted_users").cast("decimal(38,0)") * F.lit(100) / F.col("total_users")
-    average = F.try_divide(F.col("positive_sum"), F.col("positive_n").cast("decimal(38,0)"))
+    rate = rounded_ratio(F.col("converted_users") * 100, "total_users", half_even=True)
+    average = rounded_ratio("positive_sum", "positive_n", half_even=True)
     return sums.select(
         "group",
         F.col("total_users").cast("bigint").alias("total_users"),
         F.col("converted_users").cast("bigint").alias("converted_users"),
-        round_half_even(rate, 2).cast("double").alias("conversion_rate"),
-        round_half_even(average, 2).cast("double").alias("average_order_value"),
+        rate.cast("double").alias("conversion_rate"),
+        average.cast("double").alias("average_order_value"),
     )
 
 

@@ -177,12 +177,11 @@ def fit_kmeans(
     from pyspark.ml.feature import VectorAssembler
 
     ensure_checkpoint_dir(spark)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        points.select("customer_id", *features)
-    ).select("customer_id", "features")
-    vectors = vectors.repartition(spark.sparkContext.defaultParallelism, "customer_id").sortWithinPartitions(
-        "customer_id"
-    ).checkpoint(eager=True)
+    points = points.select("customer_id", *features).repartition("customer_id").sortWithinPartitions("customer_id")
+    points = points.checkpoint(eager=True)
+    # Persisted once, or else each restart would keep a copy of its own.
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(points).select("features").persist()
+
     def fit(i: int):
         model = KMeans(
             k=k, seed=seed + i, maxIter=max_iter, tol=tol, featuresCol="features", initMode="k-means||"
@@ -194,9 +193,23 @@ def fit_kmeans(
     # them concurrently keeps the cluster busy while each one's small stages finish.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel_restarts, restarts))) as pool:
         fits = list(pool.map(fit, range(restarts)))
+    vectors.unpersist()
     best_cost, _, best_centers = min(fits, key=lambda f: (f[0], f[1]))
-    centroids = list(enumerate(best_centers))
-    return centroids, best_cost
+    centroids = settled(points, list(enumerate(best_centers)), features)
+    cost = nearest_centroid(points, centroids).agg(F.sum("distance")).first()[0]
+    return centroids, best_cost if cost is None else float(cost)
+
+
+def settled(points: DataFrame, centroids: list[tuple[int, list[float]]], features=Z_FEATURES, tol: float = 1e-9):
+    """Go on from ``centroids`` until each is the mean of its members; one without members stays where it is."""
+    while True:
+        means = nearest_centroid(points, centroids).groupBy("cluster").agg(*(F.avg(c).alias(c) for c in features))
+        found = {r["cluster"]: [float(r[c]) for c in features] for r in means.collect()}
+        moved = [(k, found.get(k, old)) for k, old in centroids]
+        step = max(abs(a - b) for (_, new), (_, old) in zip(moved, centroids, strict=True) for a, b in zip(new, old, strict=True))
+        centroids = moved
+        if step <= tol:
+            return centroids
 
 
 def kmeans_centroids(spark: SparkSession, points: DataFrame, k: int = 4, restarts: int = 10, seed: int = 42) -> DataFrame:

@@ -16,7 +16,7 @@ from basketry.functions.expressions import (
     line_net,
     month_key,
     months_between_keys,
-    percent_change,
+    rounded_ratio,
     quantity_or_default,
     round_half_up,
     safe_ratio,
@@ -82,7 +82,7 @@ def growth_over_previous(df: DataFrame, partition: list[str], order: str, value:
         order,
         round_half_up(F.col(value), 2).cast(AMOUNT).alias("current_month_sales"),
         round_half_up(prev, 2).cast(AMOUNT).alias("previous_month_sales"),
-        round_half_up(percent_change(F.col(value), prev), 2).cast(AMOUNT).alias("mom_growth_pct"),
+        rounded_ratio((F.col(value) - prev) * 100, prev).cast(AMOUNT).alias("mom_growth_pct"),
     )
 
 
@@ -269,7 +269,7 @@ def segment_revenue(customer_segments: DataFrame, orders: DataFrame, lines: Data
             "customer_segment",
             "total_customers",
             round_half_up("_net", 2).cast(AMOUNT).alias("total_revenue"),
-            round_half_up(F.col("_net") / F.col("_lines"), 2).cast(AMOUNT).alias("avg_order_item_value"),
+            rounded_ratio("_net", "_lines").cast(AMOUNT).alias("avg_order_item_value"),
         )
         .orderBy(F.col("total_revenue").desc(), F.col("customer_segment").asc_nulls_last())
     )

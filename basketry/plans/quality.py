@@ -6,9 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.config import stable_token
 from basketry.operators import lines as line_ops
 from basketry.operators import profiling, quality
-from basketry.schema import SPECS, STAR_SCHEMA, conform
+from basketry.plans.segments import default_output
+from basketry.schema import SPECS, STAR_SCHEMA
 from basketry.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
@@ -37,17 +39,16 @@ def quarantine_order_lines(spark: SparkSession, source_dir: str, accepted_dir: s
                            quarantine_dir: str | None = None) -> DataFrame:
     """Lines whose order or product does not exist, with the reason.
 
-    With target folders, accepted lines and quarantined lines are also written
-    there as Parquet, replacing earlier contents.
+    Accepted lines and quarantined lines are also written as Parquet, replacing earlier
+    contents, to the given folders or to folders for this source below the shared work folder.
     """
     t = ShopTables(spark, source_dir)
     accepted, quarantined = line_ops.quarantine_order_lines(t.raw("fact_order_items"), t.orders(), t.products())
-    if accepted_dir:
-        accepted.write.mode("overwrite").parquet(accepted_dir)
-    if quarantine_dir:
-        quarantined.write.mode("overwrite").parquet(quarantine_dir)
-        return spark.read.parquet(quarantine_dir)
-    return quarantined
+    token = stable_token(source_dir)
+    accepted.write.mode("overwrite").parquet(accepted_dir or default_output(spark, f"order_lines_{token}"))
+    quarantine_dir = quarantine_dir or default_output(spark, f"order_lines_quarantine_{token}")
+    quarantined.write.mode("overwrite").parquet(quarantine_dir)
+    return spark.read.parquet(quarantine_dir)
 
 
 def eda_report(spark: SparkSession, source_dir: str, show: bool = True) -> DataFrame:
@@ -61,7 +62,7 @@ def eda_report(spark: SparkSession, source_dir: str, show: bool = True) -> DataF
     if show:
         for r in profiling.table_shapes(raw).collect():
             log.info("%s: %d rows, %d columns", r["table_name"], r["rows"], r["columns"])
-        for r in profiling.preview(conform(raw["dim_customers"], SPECS["dim_customers"], False), "customer_id").collect():
+        for r in profiling.preview(t.customers(), "customer_id").collect():
             log.info("customer preview: %s", r.asDict())
     return profiling.eda_report(spark, raw, t.lines(), t.products())
 

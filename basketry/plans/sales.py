@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import intervals, lines, sales
+from basketry.operators import baskets, intervals, lines, sales
 from basketry.sources.tables import ShopTables
 
 
@@ -107,3 +107,8 @@ def purchase_intervals_elapsed(spark: SparkSession, source_dir: str, k: int = 10
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of each first-purchase month's new buyers who return within 30, 60 and 90 days."""
     return intervals.repeat_purchase_rate(ShopTables(spark, source_dir).orders())
+
+
+def basket_pairs_lift(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
+    """Products bought together in ``min_orders`` orders or more, with support and lift."""
+    return baskets.basket_pairs_lift(ShopTables(spark, source_dir).raw("fact_order_items"), min_orders)

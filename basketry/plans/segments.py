@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.config import stable_token, work_dir
 from basketry.operators import rfm
 from basketry.sources.tables import ShopTables
 
@@ -41,13 +42,13 @@ def customer_segmentation(
 ) -> DataFrame:
     """Segment registered ordering customers and write the customer_segments table.
 
-    The table goes to ``output_dir`` (default: ``customer_segments`` below the
-    Spark warehouse folder) as Parquet, replacing earlier contents. With
+    The table goes to ``output_dir`` (default: a folder for this source below the
+    shared work folder) as Parquet, replacing earlier contents. With
     ``show`` the cluster profile and the segment distribution are logged.
     """
     t = ShopTables(spark, source_dir)
     segments = rfm.segment_customers(spark, t.customers(), t.orders(), t.lines(), k=k, restarts=restarts, seed=seed)
-    target = output_dir or default_output(spark, "customer_segments")
+    target = output_dir or default_output(spark, f"customer_segments_{stable_token(source_dir)}")
     segments.write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
     if show:
@@ -59,5 +60,5 @@ def customer_segmentation(
 
 
 def default_output(spark: SparkSession, name: str) -> str:
-    """Location of an output table below the session's warehouse folder."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/basketry/{name}"
+    """Location of an output table below the shared folder, which all executors can read."""
+    return work_dir(spark, "tables", name)

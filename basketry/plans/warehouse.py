@@ -19,16 +19,34 @@ from basketry.plans.segments import default_output
 from basketry.schema import ALL_TABLES, STAR_SCHEMA, CUSTOMERS
 from basketry.sources import csv as csv_io
 from basketry.sources import jdbc, warehouse
+from basketry.sources.paths import path_exists
 from basketry.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
 
+MODEL_OUTPUTS = ("customer_segments", "clv_predictions")
+
 
 def default_warehouse(spark: SparkSession, source_dir: str) -> str:
-    """Warehouse folder for a source folder, below the session's warehouse directory."""
+    """Warehouse folder for a source folder, below the shared work folder."""
     return default_output(spark, f"warehouse_{stable_token(source_dir)}")
 
 
+def stored_models(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame | None:
+    """Customers with the segments and predictions that earlier model runs stored; None if there are none."""
+    found = {}
+    for name in MODEL_OUTPUTS:
+        path = f"{warehouse_dir.rstrip('/')}/_models/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            found[name] = spark.read.parquet(path)
+    if not found:
+        return None
+    segments, predictions = (found.get(name) for name in MODEL_OUTPUTS)
+    if predictions is not None and (lost := customer_ops.oversized_predictions(predictions)):
+        log.warning("%d predictions are too large for clv_predicted and are stored as NULL", lost)
+    return customer_ops.enrich_customers(ShopTables(spark, source_dir).customers(), segments, predictions)
+
+
 def load_star_schema(
     spark: SparkSession,
     source_dir: str,
@@ -36,11 +54,45 @@ def load_star_schema(
     database: str = "shop_warehouse",
     enriched_customers: DataFrame | None = None,
 ) -> DataFrame:
-    """Load the five raw shop tables into typed warehouse tables; returns rows loaded per table."""
+    """Load the five raw shop tables into typed warehouse tables; returns rows loaded per table.
+
+    Without ``enriched_customers``, segments and predictions that earlier model runs
+    stored with the warehouse are put on the customers.
+    """
     target = warehouse_dir or default_warehouse(spark, source_dir)
+    if enriched_customers is None:
+        enriched_customers = stored_models(spark, source_dir, target)
     return warehouse.load_star_schema(spark, source_dir, target, database, enriched_customers)
 
 
+def load_warehouse_with_models(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse with whichever model outputs exist; returns the loaded customers."""
+    target = warehouse_dir or default_warehouse(spark, source_dir)
+    load_star_schema(spark, source_dir, target)
+    return loaded_customers(spark, target)
+
+
+def loaded_customers(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The customer table of a warehouse, model outputs included."""
+    return spark.read.parquet(warehouse.table_path(warehouse_dir, CUSTOMERS.name)).select(
+        *CUSTOMERS.column_names, "customer_segment", "clv_predicted"
+    )
+
+
+def write_enriched_customers(spark: SparkSession, enriched: DataFrame, target: str) -> DataFrame:
+    """Write customers with their model outputs as a Parquet table, replacing it; returns the table."""
+    enriched.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def _loaded_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None) -> str:
+    """The warehouse folder of a source, loaded first only if no finished load is there."""
+    target = warehouse_dir or default_warehouse(spark, source_dir)
+    if not warehouse.is_loaded(spark, target):
+        load_star_schema(spark, source_dir, target)
+    return target
+
+
 def reload_after_interrupted_load(
     spark: SparkSession,
     source_dir: str,
@@ -65,9 +117,8 @@ def export_tables_csv(spark: SparkSession, source_dir: str, target_dir: str | No
 
 
 def run_sql_reports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the warehouse, run the four SQL reports, store them; returns report and row count."""
-    target = warehouse_dir or default_warehouse(spark, source_dir)
-    warehouse.load_star_schema(spark, source_dir, target)
+    """Run the four SQL reports over the loaded warehouse, store them; returns report and row count."""
+    target = _loaded_warehouse(spark, source_dir, warehouse_dir)
     results = reports.run_sql_reports(spark, target, output_dir=f"{target}/_reports", show=True)
     parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("report"), "rows")
              for name, df in results.items()]
@@ -77,8 +128,7 @@ def run_sql_reports(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 def ad_hoc_sql(spark: SparkSession, source_dir: str, sql: str = reports.CHANNEL_MONTH_SQL,
                warehouse_dir: str | None = None) -> DataFrame:
     """Run caller-supplied SQL (CTEs included) over the loaded shop tables."""
-    target = warehouse_dir or default_warehouse(spark, source_dir)
-    warehouse.load_star_schema(spark, source_dir, target)
+    target = _loaded_warehouse(spark, source_dir, warehouse_dir)
     return reports.run_sql(spark, sql, warehouse.warehouse_tables(spark, target))
 
 
@@ -112,9 +162,8 @@ def erase_customers(
 def publish_to_relational_db(
     spark: SparkSession, source_dir: str, url: str, properties: dict[str, str], warehouse_dir: str | None = None
 ) -> list[str]:
-    """Load the warehouse and publish its tables to the database at ``url``, dimensions first."""
-    target = warehouse_dir or default_warehouse(spark, source_dir)
-    warehouse.load_star_schema(spark, source_dir, target)
+    """Publish the loaded warehouse's tables to the database at ``url``, dimensions first."""
+    target = _loaded_warehouse(spark, source_dir, warehouse_dir)
     tables = warehouse.warehouse_tables(spark, target)
     return jdbc.publish_tables({s.name: tables[s.name] for s in STAR_SCHEMA}, url, properties)
 
@@ -133,16 +182,10 @@ def customer_mart(
     Returns the enriched customer table as loaded.
     """
     target = warehouse_dir or default_warehouse(spark, source_dir)
-    segments = segment_plan.customer_segmentation(
+    segment_plan.customer_segmentation(
         spark, source_dir, output_dir=f"{target}/_models/customer_segments", restarts=restarts
     )
-    predictions = forecast_plan.clv_forecast(
-        spark, source_dir, cutoff, output_dir=f"{target}/_models/clv_predictions", trees=trees
-    )
-    customers = ShopTables(spark, source_dir).customers()
-    enriched = customer_ops.enrich_customers(customers, segments, predictions)
-    warehouse.load_star_schema(spark, source_dir, target, enriched_customers=enriched)
+    forecast_plan.clv_forecast(spark, source_dir, cutoff, output_dir=f"{target}/_models/clv_predictions", trees=trees)
+    load_star_schema(spark, source_dir, target)
     reports.run_sql_reports(spark, target, output_dir=f"{target}/_reports", show=True)
-    return spark.read.parquet(warehouse.table_path(target, CUSTOMERS.name)).select(
-        *CUSTOMERS.column_names, "customer_segment", "clv_predicted"
-    )
+    return loaded_customers(spark, target)

@@ -12,22 +12,15 @@ import os
 
 from pyspark.sql import SparkSession
 
-MB = 1024 * 1024
-
+from basketry.sources.paths import total_bytes
 
-def input_bytes(source_dir: str) -> int:
-    """Total size of the files below a local source folder (0 when it is not local)."""
-    local = source_dir.removeprefix("file:")
-    if "://" in local or not os.path.isdir(local):
-        return 0
-    total = 0
-    for root, _, files in os.walk(local):
-        total += sum(os.path.getsize(os.path.join(root, f)) for f in files)
-    return total
+MB = 1024 * 1024
+UNKNOWN_SIZE_PARTITIONS = 2000
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def recommended_conf(
-    data_bytes: int = 0,
+    data_bytes: int | None = None,
     cores: int = 8,
     target_partition_bytes: int = 128 * MB,
     expansion: float = 4.0,
@@ -36,10 +29,13 @@ def recommended_conf(
 
     ``data_bytes`` is the compressed input size; shuffled data is assumed to be
     ``expansion`` times larger once decoded. Partitions never drop below two
-    per core, so small inputs still use every core.
+    per core, so small inputs still use every core. With an unknown size there are
+    ``UNKNOWN_SIZE_PARTITIONS``: adaptive execution merges small partitions but never
+    adds any to an aggregation.
     """
-    shuffle_bytes = int(data_bytes * expansion)
-    partitions = max(2 * cores, -(-shuffle_bytes // target_partition_bytes))
+    partitions = UNKNOWN_SIZE_PARTITIONS
+    if data_bytes is not None:
+        partitions = max(2 * cores, -(-int(data_bytes * expansion) // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -47,7 +43,7 @@ def recommended_conf(
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
-        "spark.sql.shuffle.partitions": str(partitions),
+        PARTITIONS: str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.filterPushdown": "true",
@@ -66,8 +62,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     cores = cores or os.cpu_count() or 8
-    conf = recommended_conf(input_bytes(source_dir) if source_dir else 0, cores)
-    conf.update(extra or {})
-    for key, value in conf.items():
+    extra = extra or {}
+    for key, value in {**recommended_conf(None, cores), **extra}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if source_dir and PARTITIONS not in extra:
+        # The size can be asked for only now: the session knows the store of the source.
+        spark.conf.set(PARTITIONS, recommended_conf(total_bytes(spark, source_dir), cores)[PARTITIONS])
+    return spark

@@ -37,7 +37,6 @@ EMPTY_TEXT_MARKER = "\u0000empty\u0000"
 READ_OPTIONS = {
     **{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"},
     "emptyValue": EMPTY_TEXT_MARKER,
-    "multiLine": "true",
     "mode": "FAILFAST",
     "enforceSchema": "false",
 }
@@ -51,9 +50,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     """Read a CSV folder or file with a header; with ``schema`` nothing is inferred.
 
     Malformed records fail the job (FAILFAST). Without a schema the types are
-    inferred, which is opt-in.
+    inferred, which is opt-in. Only a table with text may have line breaks inside a
+    field; files of the others are split, so a large extract is read by many tasks.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    has_text = schema is None or any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+    reader = spark.read.options(**READ_OPTIONS, multiLine=has_text)
     if schema is None:
         df = reader.option("inferSchema", "true").csv(path)
     else:
@@ -91,6 +92,8 @@ def export_tables_csv(tables: dict[str, DataFrame], target_dir: str) -> DataFram
     The count is taken from the exported table itself, which for Parquet
     sources comes from file footers rather than a second pass over the CSV.
     """
+    if not tables:
+        return SparkSession.active().createDataFrame([], "table_name string, rows_written bigint")
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name, df in tables.items():

@@ -11,8 +11,6 @@ and the output is already clustered on the key for the join with orders.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from basketry.schema import (
@@ -24,6 +22,7 @@ from basketry.schema import (
     PROMOTIONS,
     TableSpec,
 )
+from basketry.sources.paths import path_exists
 
 
 def distinct_rows(df: DataFrame, key: str | None = None) -> DataFrame:
@@ -52,14 +51,7 @@ class ShopTables:
         return f"{self.source_dir}/{name}.{self.fmt}"
 
     def exists(self, name: str) -> bool:
-        path = self.path(name)
-        if "://" not in path or path.startswith("file:"):
-            return os.path.exists(path.removeprefix("file:"))
-        try:
-            self.spark.read.format(self.fmt).load(path).schema
-            return True
-        except Exception:
-            return False
+        return path_exists(self.spark, self.path(name))
 
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path(name))

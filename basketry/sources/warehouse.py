@@ -11,11 +11,13 @@ registered in a database of the session catalog for SQL.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.schema import CUSTOMER_MODEL_COLUMNS, CUSTOMERS, STAR_SCHEMA, TableSpec, conform, declared_ddl
+from basketry.sources.paths import path_exists
 from basketry.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
@@ -114,10 +116,13 @@ def load_star_schema(
         )
         for name in loaded
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    none = spark.createDataFrame([], "table_name string, rows_loaded bigint")
+    return reduce(DataFrame.unionByName, counts) if counts else none
+
+
+def is_loaded(spark: SparkSession, warehouse_dir: str) -> bool:
+    """Whether a finished load has left all warehouse tables."""
+    return all(path_exists(spark, f"{table_path(warehouse_dir, s.name)}/_SUCCESS") for s in STAR_SCHEMA)
 
 
 def warehouse_tables(spark: SparkSession, warehouse_dir: str, names=None) -> dict[str, DataFrame]:
