@@ -23,7 +23,7 @@ from basketry.llm.batches import pieces
 
 WIDTH = 4
 FILTERS = 32
-HIDDEN = 16
+HIDDEN = 24
 HALF = 256
 SLICE_BYTES = 1 << 18
 SAMPLE_CHUNKS = 6
@@ -95,7 +95,7 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(rows, pa.list_(pa.binary()))], ["label", "chunks"])
 
 
-def fit_quality(labelled: DataFrame, steps: int = 500, seed: int = 7) -> ByteNetwork:
+def fit_quality(labelled: DataFrame, steps: int = 1500, seed: int = 7) -> ByteNetwork:
     """Fit the network to rows (text, label 0 or 1) by gradient descent (Adam).
 
     The caller bounds the number of rows. Of each text at most ``SAMPLE_CHUNKS`` chunks,
@@ -137,10 +137,11 @@ def fit_quality(labelled: DataFrame, steps: int = 500, seed: int = 7) -> ByteNet
         for at in range(WIDTH):
             after = data[np.minimum(spots + at, len(data) - 1)]
             np.add.at(slopes["filters"][at], (after, np.arange(FILTERS)[None, :]), to_pooled)
+        # The step width falls to nothing, so the last steps settle instead of jumping about.
+        rate = 0.01 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
         for name in names:
             first[name] += 0.1 * (slopes[name] - first[name])
             second[name] += 0.01 * (slopes[name] ** 2 - second[name])
-            rate = 0.01 * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             setattr(net, name, getattr(net, name) - np.float32(rate) * first[name] / (np.sqrt(second[name]) + 1e-8))
     return net
 
