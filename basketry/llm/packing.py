@@ -92,10 +92,10 @@ def _pack(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.Recor
     if not held:
         return
     table = pa.Table.from_batches(held)
+    # A total order, so that a task that runs again packs alike.
+    names = table.column_names
+    table = table.sort_by([(names[0], "ascending"), (names[3], "descending"), *((names[k], "ascending") for k in (5, 1, 2, 4))])
     group = table.column(0).to_numpy()
-    length = table.column(3).to_numpy()
-    order = np.lexsort((table.column(2).to_numpy(), table.column(5).to_numpy(), -length, group))
-    table, group = table.take(pa.array(order)), group[order]
     edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
     for begin, end in zip(edges[:-1], edges[1:], strict=True):
         part = table.slice(begin, end - begin).combine_chunks()

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 #: Public suffixes of two labels, under which a registered domain has three.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
+#: A host with more than one in so many pages is busy; its pages are joined in this many parts.
+BUSY_SHARE, BUSY_PARTS = 1000, 64
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -106,6 +108,20 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return groups.select("host", F.col("n").alias("n_labelled"), share.alias("bad_share"), sd.alias("bad_share_sd"))
 
 
+def _join_by_host(pages: DataFrame, known: DataFrame) -> DataFrame:
+    """Left join on the host; pages of a busy host are spread over ``BUSY_PARTS`` keys.
+
+    Under ``BUSY_SHARE`` hosts can be busy, so their names fit in the query.
+    """
+    counts, n_pages = pages.groupBy("host").count(), pages.count()
+    busy = [row["host"] for row in counts.where(F.col("count") * BUSY_SHARE > n_pages).collect()]
+    is_busy = F.col("host").isin(busy)
+    part = F.when(is_busy, F.monotonically_increasing_id() % BUSY_PARTS).otherwise(0)
+    parts = F.when(is_busy, F.array(*map(F.lit, range(BUSY_PARTS)))).otherwise(F.array(F.lit(0)))
+    spread = known.withColumn("host_part", F.explode(parts))
+    return pages.withColumn("host_part", part).join(spread, ["host", "host_part"], "left")
+
+
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
@@ -129,6 +145,6 @@ def filter_urls(
     )
     fitting = fitting_rule(F.col("host"), F.col("path"), rules)
     by_host = F.when(F.coalesce("is_bad", F.lit(False)), "block").otherwise("allow")
-    return named.join(known, "host", "left").select(
+    return _join_by_host(named, known).select(
         *named.columns, fitting["rule"].alias("rule"), F.coalesce(fitting["verdict"], by_host).alias("verdict"), "bad_share"
     )
