@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from basketry.config import ensure_checkpoint_dir
 from basketry.functions.expressions import timestamp_ntz_literal, to_amount, whole_days
-from basketry.operators.rfm import customer_activity
+from basketry.operators.rfm import customer_activity, orders_with_net
 
 log = logging.getLogger(__name__)
 
 DEFAULT_CUTOFF = dt.datetime(2026, 1, 1)
+DEFAULT_RECENCY = 365
 NUMERIC_FEATURES = ("age", "recency", "frequency", "monetary")
 CATEGORICAL_FEATURES = ("region", "acquisition_channel")
 
@@ -44,7 +45,7 @@ def clv_features(
     orders: DataFrame,
     lines: DataFrame,
     cutoff=DEFAULT_CUTOFF,
-    default_recency: int = 365,
+    default_recency: int = DEFAULT_RECENCY,
 ) -> DataFrame:
     """Profile attributes and RFM from orders before the cutoff, for every distinct customer row.
 
@@ -52,7 +53,13 @@ def clv_features(
     frequency 0, monetary 0.00. Later orders never change a column.
     """
     history, _ = split_by_cutoff(orders, cutoff)
-    activity = customer_activity(history, lines)
+    return _with_profile(customers, customer_activity(history, lines), cutoff, default_recency)
+
+
+def _with_profile(
+    customers: DataFrame, activity: DataFrame, cutoff, default_recency: int, others: tuple[Column, ...] = ()
+) -> DataFrame:
+    """Features of every customer from ``activity`` before the cutoff, and ``others`` of its columns."""
     joined = customers.select("customer_id", "age", "region", "acquisition_channel").join(
         activity, "customer_id", "left"
     )
@@ -66,6 +73,7 @@ def clv_features(
         .alias("recency"),
         F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"),
         to_amount(F.coalesce("monetary", F.lit(0))).alias("monetary"),
+        *others,
     )
 
 
@@ -76,12 +84,20 @@ def future_spend(orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_CUTOFF) ->
 
 
 def clv_training_set(customers: DataFrame, orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """One modelling row per customer: features before the cutoff and spend from it on (0.00 if none)."""
-    features = clv_features(customers, orders, lines, cutoff)
-    target = future_spend(orders, lines, cutoff)
-    return features.join(target, "customer_id", "left").withColumn(
-        "future_spend", to_amount(F.coalesce("future_spend", F.lit(0)))
+    """One modelling row per customer: features before the cutoff and spend from it on (0.00 if none).
+
+    Orders and lines are read once; sums on either side of the cutoff come from one aggregation.
+    """
+    is_past = F.col("order_date") < cutoff_literal(cutoff)
+    is_future = F.col("order_date") >= cutoff_literal(cutoff)
+    activity = orders_with_net(orders, lines).groupBy("customer_id").agg(
+        F.max(F.when(is_past, F.col("order_date"))).alias("last_order_date"),
+        F.count_if(is_past).alias("frequency"),
+        F.sum(F.when(is_past, F.col("net"))).alias("monetary"),
+        F.sum(F.when(is_future, F.col("net"))).alias("future_spend"),
     )
+    spend = to_amount(F.coalesce("future_spend", F.lit(0))).alias("future_spend")
+    return _with_profile(customers, activity, cutoff, DEFAULT_RECENCY, (spend,))
 
 
 # Encoding ------------------------------------------------------------------

@@ -153,8 +153,8 @@ def repeat_purchase_rate(orders: DataFrame, windows=(30, 60, 90), bucket_unit: s
     A buyer's first order is the earliest by (order_date, order_id); the repeat
     is the next order, found as the earliest order that has a previous one in
     ``order_gaps``. "Within N days" means at most N x 86,400 elapsed seconds.
-    One row per first-purchase month and window. Buyers whose first order is
-    less than N days before the end of the data have had less time to return.
+    One row per first-purchase month and window. The rate is NULL until N days have
+    passed since the end of the month, because its last buyers may still return.
     """
     gaps = order_gaps(orders, bucket_unit=bucket_unit)
     per_buyer = gaps.groupBy("customer_id").agg(
@@ -177,10 +177,12 @@ def repeat_purchase_rate(orders: DataFrame, windows=(30, 60, 90), bucket_unit: s
             for w in windows
         ]
     )
+    next_month = F.add_months(F.to_date(F.concat("cohort_month", F.lit("-01"))), 1)
+    due = F.date_add(next_month, F.col("window_days")).cast("timestamp_ntz")
     return per_month.select("cohort_month", F.col("new_buyers").cast("bigint").alias("new_buyers"), F.inline(rows)).select(
         "cohort_month",
         "window_days",
         "new_buyers",
         "repeat_buyers",
-        (F.col("repeat_buyers") / F.col("new_buyers")).alias("repeat_rate"),
+        F.when(due <= orders.agg(F.max("order_date")).scalar(), F.col("repeat_buyers") / F.col("new_buyers")).alias("repeat_rate"),
     )

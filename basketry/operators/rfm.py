@@ -11,11 +11,11 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.config import broadcast_if_small, ensure_checkpoint_dir
+from basketry.config import ensure_checkpoint_dir
 from basketry.functions.expressions import timestamp_ntz_literal, to_amount, whole_days
 from basketry.operators.lines import order_sums
 
@@ -28,13 +28,17 @@ Z_FEATURES = ("recency_z", "frequency_z", "monetary_z")
 SEGMENT_LABELS = ("Champions / VIPs", "Loyal / Regular", "Active - Low Spend", "At Risk / Churned")
 
 
+def orders_with_net(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders with the ``net`` sum of their lines, NULL without lines."""
+    return orders.join(order_sums(lines).select("order_id", "net"), "order_id", "left")
+
+
 def customer_activity(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per customer_id in ``orders``: last order time, order count and net spend.
 
     Orders without lines add 0; lines without an order are ignored.
     """
-    with_spend = orders.join(order_sums(lines).select("order_id", "net"), "order_id", "left")
-    return with_spend.groupBy("customer_id").agg(
+    return orders_with_net(orders, lines).groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).cast("bigint").alias("frequency"),
         to_amount(F.coalesce(F.sum("net"), F.lit(0))).alias("monetary"),
@@ -53,7 +57,7 @@ def customer_frequency(orders: DataFrame) -> DataFrame:
 
 def customer_recency(orders: DataFrame, as_of=None) -> DataFrame:
     """Whole days from each customer's last order to ``as_of`` (default: latest order plus one day)."""
-    as_of_col = default_as_of(orders) if as_of is None else timestamp_ntz_literal(as_of)
+    as_of_col = as_of_column(orders, as_of)
     return orders.groupBy("customer_id").agg(F.max("order_date").alias("_last")).select(
         "customer_id", whole_days(F.col("_last"), as_of_col).alias("recency")
     )
@@ -64,14 +68,24 @@ def rfm_with_profile(rfm_rows: DataFrame, customers: DataFrame) -> DataFrame:
     return rfm_rows.join(customers.select("customer_id", "sign_up_date", "age", "region", "acquisition_channel"), "customer_id")
 
 
-def default_as_of(orders: DataFrame):
-    """The latest order time of all orders plus one day, as a scalar-subquery column."""
+def default_as_of(orders: DataFrame) -> Column:
+    """The latest order time of all orders plus one day, as a scalar-subquery column.
+
+    Repeated rows do not change it, so the table as stored will do.
+    """
     return orders.agg(F.max("order_date") + F.expr("INTERVAL 1 DAY")).scalar()
 
 
+def as_of_column(orders: DataFrame, as_of=None) -> Column:
+    """``as_of`` (a column, a time or None for the default) as a column."""
+    if as_of is None:
+        return default_as_of(orders)
+    return as_of if isinstance(as_of, Column) else timestamp_ntz_literal(as_of)
+
+
 def rfm_metrics(orders: DataFrame, lines: DataFrame, as_of=None) -> DataFrame:
     """Recency (whole days to ``as_of``), frequency and monetary value per ordering customer."""
-    as_of_col = default_as_of(orders) if as_of is None else timestamp_ntz_literal(as_of)
+    as_of_col = as_of_column(orders, as_of)
     activity = customer_activity(orders, lines)
     return activity.select(
         "customer_id",
@@ -114,13 +128,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def rfm_standardized(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def rfm_standardized(customers: DataFrame, orders: DataFrame, lines: DataFrame, as_of=None) -> DataFrame:
     """Registered customers with orders and their z-scored recency, frequency and monetary value.
 
     The per-customer RFM table is checkpointed once; the scaler statistics and
     the scores both read it.
     """
-    z = standardize(checkpointed(registered_rfm(customers, orders, lines)))
+    z = standardize(checkpointed(registered_rfm(customers, orders, lines, as_of)))
     return z.select("customer_id", *Z_FEATURES)
 
 
@@ -223,7 +237,7 @@ def kmeans_centroids(spark: SparkSession, points: DataFrame, k: int = 4, restart
     )
     centers = spark.createDataFrame([(c, *coords) for c, coords in centroids], schema)
     return (
-        broadcast_if_small(centers)
+        centers
         .join(members, "cluster", "left")
         .select(
             "cluster",
@@ -234,9 +248,9 @@ def kmeans_centroids(spark: SparkSession, points: DataFrame, k: int = 4, restart
     )
 
 
-def cluster_profile(clustered: DataFrame) -> DataFrame:
-    """Per cluster with members: member count and mean unscaled recency, frequency and monetary value."""
-    return clustered.groupBy("cluster").agg(
+def cluster_profile(clustered: DataFrame, by: str = "cluster") -> DataFrame:
+    """Per cluster (or segment) with members: their count and mean unscaled recency, frequency and monetary value."""
+    return clustered.groupBy(by).agg(
         F.count(F.lit(1)).cast("bigint").alias("customers"),
         (F.sum("recency") / F.count(F.lit(1))).cast("double").alias("avg_recency"),
         (F.sum("frequency") / F.count(F.lit(1))).cast("double").alias("avg_frequency"),
@@ -249,8 +263,6 @@ def label_segments(profile: DataFrame, labels=SEGMENT_LABELS) -> DataFrame:
 
     The window runs over the k profile rows only.
     """
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("avg_monetary").desc(), F.col("cluster").asc())
     names = F.array(*[F.lit(x) for x in labels])
     return profile.select(
@@ -261,8 +273,8 @@ def label_segments(profile: DataFrame, labels=SEGMENT_LABELS) -> DataFrame:
 
 
 def attach_segments(clustered: DataFrame, segment_labels: DataFrame) -> DataFrame:
-    """Add ``segment`` to clustered rows; the label table has one row per cluster."""
-    return clustered.join(broadcast_if_small(segment_labels.select("cluster", "segment")), "cluster", "left")
+    """Add ``segment`` to clustered rows; the label table has one row per cluster, so it is broadcast unchecked."""
+    return clustered.join(F.broadcast(segment_labels.select("cluster", "segment")), "cluster", "left")
 
 
 def segment_distribution(segmented: DataFrame) -> DataFrame:
@@ -274,6 +286,20 @@ def segment_distribution(segmented: DataFrame) -> DataFrame:
     )
 
 
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many customers moved from each segment of one run to each of a later run.
+
+    A customer missing from one run has a NULL segment there. ``share`` is the part of all
+    customers with that ``from_segment``.
+    """
+    moves = before.select("customer_id", F.col("segment").alias("from_segment")).join(
+        after.select("customer_id", F.col("segment").alias("to_segment")), "customer_id", "full"
+    )
+    counts = moves.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    everyone = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return counts.withColumn("share", F.col("customers") / everyone)
+
+
 def segment_customers(
     spark: SparkSession,
     customers: DataFrame,
@@ -282,12 +308,13 @@ def segment_customers(
     k: int = 4,
     restarts: int = 10,
     seed: int = 42,
+    as_of=None,
 ) -> DataFrame:
     """The customer_segments table: RFM, profile columns, k-means cluster and segment name.
 
     One row per customer found in both the customer table and the orders.
     """
-    z = standardize(checkpointed(registered_rfm(customers, orders, lines)))
+    z = standardize(checkpointed(registered_rfm(customers, orders, lines, as_of)))
     centroids, cost = fit_kmeans(spark, z.select("customer_id", *Z_FEATURES), k=k, restarts=restarts, seed=seed)
     log.info("kept k-means fit with cost %.6f", cost)
     clustered = nearest_centroid(z, centroids)

@@ -10,6 +10,8 @@ WITH o AS (SELECT DISTINCT * FROM fact_orders),
 SELECT strftime(b.first_order, '%Y-%m') AS cohort_month, CAST(w.window_days AS INTEGER) AS window_days,
        CAST(COUNT(*) AS BIGINT) AS new_buyers,
        CAST(COUNT(*) FILTER (WHERE epoch(b.second_order) - epoch(b.first_order) <= w.window_days * 86400) AS BIGINT) AS repeat_buyers,
-       COUNT(*) FILTER (WHERE epoch(b.second_order) - epoch(b.first_order) <= w.window_days * 86400) / COUNT(*) AS repeat_rate
+       CASE WHEN MIN(date_trunc('month', b.first_order)) + INTERVAL 1 MONTH + to_days(MIN(w.window_days)) <= (SELECT MAX(order_date) FROM o)
+            THEN COUNT(*) FILTER (WHERE epoch(b.second_order) - epoch(b.first_order) <= w.window_days * 86400) / COUNT(*)
+       END AS repeat_rate
 FROM b CROSS JOIN w
 GROUP BY 1, 2

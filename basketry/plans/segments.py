@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.config import stable_token, work_dir
+from basketry.functions.expressions import timestamp_ntz_literal
 from basketry.operators import rfm
 from basketry.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
 
 
+def _as_of(t: ShopTables, as_of=None):
+    """``as_of``, by default one day after the latest order as stored, which saves a shuffle of all orders."""
+    return rfm.default_as_of(t.raw("fact_orders")) if as_of is None else as_of
+
+
 def rfm_metrics(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Recency, frequency and monetary value of every ordering customer."""
     t = ShopTables(spark, source_dir)
-    return rfm.rfm_metrics(t.orders(), t.lines(), as_of)
+    return rfm.rfm_metrics(t.orders(), t.lines(), _as_of(t, as_of))
 
 
 def rfm_standardized(spark: SparkSession, source_dir: str) -> DataFrame:
     """Z-scored RFM of registered customers with orders."""
     t = ShopTables(spark, source_dir)
-    return rfm.rfm_standardized(t.customers(), t.orders(), t.lines())
+    return rfm.rfm_standardized(t.customers(), t.orders(), t.lines(), _as_of(t))
 
 
 def kmeans_centroids(spark: SparkSession, source_dir: str, k: int = 4, restarts: int = 10, seed: int = 42) -> DataFrame:
@@ -39,16 +47,22 @@ def customer_segmentation(
     restarts: int = 10,
     seed: int = 42,
     show: bool = True,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Segment registered ordering customers and write the customer_segments table.
 
     The table goes to ``output_dir`` (default: a folder for this source below the
     shared work folder) as Parquet, replacing earlier contents. With
-    ``show`` the cluster profile and the segment distribution are logged.
+    ``show`` the cluster profile and the segment distribution are logged. With
+    ``as_of`` only orders before that time count.
     """
     t = ShopTables(spark, source_dir)
-    segments = rfm.segment_customers(spark, t.customers(), t.orders(), t.lines(), k=k, restarts=restarts, seed=seed)
-    target = output_dir or default_output(spark, f"customer_segments_{stable_token(source_dir)}")
+    orders = t.orders() if as_of is None else t.orders(where=F.col("order_date") < timestamp_ntz_literal(as_of))
+    segments = rfm.segment_customers(
+        spark, t.customers(), orders, t.lines(), k=k, restarts=restarts, seed=seed, as_of=_as_of(t, as_of)
+    )
+    run = stable_token(source_dir) if as_of is None else stable_token(source_dir, as_of)
+    target = output_dir or default_output(spark, f"customer_segments_{run}")
     segments.write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
     if show:
@@ -59,6 +73,12 @@ def customer_segmentation(
     return written
 
 
+def segment_migration(spark: SparkSession, source_dir: str, earlier: datetime, later: datetime) -> DataFrame:
+    """Segment customers as of two times and count the moves between segments."""
+    before, after = (customer_segmentation(spark, source_dir, as_of=at) for at in (earlier, later))
+    return rfm.segment_migration(before, after)
+
+
 def default_output(spark: SparkSession, name: str) -> str:
     """Location of an output table below the shared folder, which all executors can read."""
     return work_dir(spark, "tables", name)

@@ -92,3 +92,10 @@ def test_metrics_agree_with_regression_evaluator(spark):
     same = spark.createDataFrame([(2.0, 1.0), (2.0, 3.0)], "y double, p double")
     assert forecast.regression_metrics(same, "y", "p").first()["r2"] is None
     assert math.isclose(forecast.regression_metrics(same, "y", "p").first()["rmse"], 1.0)
+
+
+def test_segment_migration_counts_every_customer_once(spark):
+    before = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "customer_id long, segment string")
+    after = spark.createDataFrame([(1, "a"), (2, "b"), (4, "b")], "customer_id long, segment string")
+    moves = {(r[0], r[1]): (r[2], r[3]) for r in rfm.segment_migration(before, after).collect()}
+    assert moves == {("a", "a"): (1, 0.5), ("a", "b"): (1, 0.5), ("b", None): (1, 1.0), (None, "b"): (1, 1.0)}
