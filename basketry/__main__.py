@@ -13,10 +13,10 @@ import argparse
 import logging
 from inspect import signature
 
-from basketry.plans import approx, experiments, forecast, quality, sales, segments, streams, warehouse
+from basketry.plans import approx, evaluation, experiments, forecast, quality, sales, segments, streams, warehouse
 from basketry.session import build_session
 
-MODULES = (sales, quality, experiments, approx, segments, forecast, warehouse, streams)
+MODULES = (sales, quality, experiments, approx, segments, forecast, evaluation, warehouse, streams)
 
 
 def jobs() -> dict:
@@ -25,9 +25,9 @@ def jobs() -> dict:
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
-                first, second, *others = signature(fn).parameters.values()
-                runs_on_a_folder = second.name == "source_dir" and all(p.default is not p.empty for p in others)
-                if first.name == "spark" and runs_on_a_folder and name != "default_warehouse":
+                shape = signature(fn)
+                needed = [p.name for p in shape.parameters.values() if p.default is p.empty]
+                if needed == ["spark", "source_dir"] and shape.return_annotation == "DataFrame":
                     found[name] = fn
     return found
 
