@@ -83,21 +83,38 @@ def future_spend(orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_CUTOFF) ->
     return customer_activity(future, lines).select("customer_id", F.col("monetary").alias("future_spend"))
 
 
-def clv_training_set(customers: DataFrame, orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
-    """One modelling row per customer: features before the cutoff and spend from it on (0.00 if none).
-
-    Orders and lines are read once; sums on either side of the cutoff come from one aggregation.
-    """
+def _activity_around(orders: DataFrame, lines: DataFrame, cutoff) -> DataFrame:
+    """Each buyer's orders and sums on either side of the cutoff, from one pass over orders and lines."""
     is_past = F.col("order_date") < cutoff_literal(cutoff)
     is_future = F.col("order_date") >= cutoff_literal(cutoff)
-    activity = orders_with_net(orders, lines).groupBy("customer_id").agg(
+    return orders_with_net(orders, lines).groupBy("customer_id").agg(
         F.max(F.when(is_past, F.col("order_date"))).alias("last_order_date"),
         F.count_if(is_past).alias("frequency"),
         F.sum(F.when(is_past, F.col("net"))).alias("monetary"),
         F.sum(F.when(is_future, F.col("net"))).alias("future_spend"),
+        F.count_if(is_future).alias("future_orders"),
     )
+
+
+def clv_training_set(customers: DataFrame, orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """One modelling row per customer: features before the cutoff and spend from it on (0.00 if none)."""
     spend = to_amount(F.coalesce("future_spend", F.lit(0))).alias("future_spend")
-    return _with_profile(customers, activity, cutoff, DEFAULT_RECENCY, (spend,))
+    return _with_profile(customers, _activity_around(orders, lines, cutoff), cutoff, DEFAULT_RECENCY, (spend,))
+
+
+def churn_training_set(customers: DataFrame, orders: DataFrame, lines: DataFrame, cutoff=DEFAULT_CUTOFF) -> DataFrame:
+    """Features before the cutoff, and ``churned``: whether an earlier buyer orders nothing from it on.
+
+    ``churned`` is NULL for customers without an order before the cutoff.
+    """
+    churned = F.when(F.col("frequency") > 0, F.col("future_orders") == 0).alias("churned")
+    return _with_profile(customers, _activity_around(orders, lines, cutoff), cutoff, DEFAULT_RECENCY, (churned,))
+
+
+def in_months_before(at, months: int = 12) -> Column:
+    """Whether an order falls in the ``months`` before ``at``."""
+    first = cutoff_literal(at) - F.make_ym_interval(F.lit(0), F.lit(months))
+    return (F.col("order_date") >= first) & (F.col("order_date") < cutoff_literal(at))
 
 
 # Encoding ------------------------------------------------------------------
@@ -237,6 +254,21 @@ class SpendModel:
         scored = self.forest.transform(self.feature_frame(rows))
         return scored.withColumnRenamed("prediction", output).drop("features")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model below ``path``, replacing an earlier one."""
+        levels = spark.createDataFrame(list(self.encoding.levels.items()), "feature string, levels array<string>")
+        levels.write.mode("overwrite").parquet(f"{path}/encoding")
+        self.forest.write().overwrite().save(f"{path}/forest")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SpendModel:
+        """A model that ``save`` wrote."""
+        from pyspark.ml.regression import RandomForestRegressionModel
+
+        levels = {r["feature"]: r["levels"] for r in spark.read.parquet(f"{path}/encoding").collect()}
+        encoding = FeatureEncoding({c: levels[c] for c in CATEGORICAL_FEATURES})
+        return cls(encoding, RandomForestRegressionModel.load(f"{path}/forest"))
+
     def importances(self, spark: SparkSession) -> DataFrame:
         values = self.forest.featureImportances.toArray().tolist()
         pairs = list(zip(self.encoding.feature_names(), [float(v) for v in values]))
@@ -298,6 +330,23 @@ def regression_metrics(scored: DataFrame, label: str, prediction: str) -> DataFr
     )
 
 
+def churn_scores(
+    spark: SparkSession, dataset: DataFrame, test_fraction: float = 0.2, seed: int = 42, trees: int = 100, max_depth: int = 6
+) -> tuple[DataFrame, DataFrame]:
+    """Estimate how likely each earlier buyer in ``dataset`` (``churn_training_set``) is to have churned.
+
+    A regression forest on the outcome 0 or 1 has outcome shares as its leaves, so it
+    predicts a probability. Returns (scores, error on held-out customers); scores have
+    customer_id, churned and churn_risk_score, NULL where ``churned`` is.
+    """
+    known = dataset.where("churned is not null").withColumn("outcome", F.col("churned").cast("double"))
+    flagged = holdout_flags(known, "customer_id", test_fraction, seed)
+    model = clv_fit(spark, flagged.where(~F.col("is_test")), "outcome", trees, max_depth, seed)
+    error = regression_metrics(model.predict(flagged.where("is_test"), "risk"), "outcome", "risk")
+    risk = F.when(F.col("churned").isNotNull(), F.col("risk")).cast("decimal(5,4)")
+    return model.predict(dataset, "risk").select("customer_id", "churned", risk.alias("churn_risk_score")), error
+
+
 def clv_forecast(
     spark: SparkSession,
     customers: DataFrame,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from basketry.config import stable_token
 from basketry.operators import customers as customer_ops
 from basketry.operators import forecast as forecast_ops
 from basketry.operators import quality
+from basketry.operators.rfm import checkpointed
 from basketry.plans import forecast as forecast_plan
 from basketry.plans import reports
 from basketry.plans import segments as segment_plan
 from basketry.plans.segments import default_output
-from basketry.schema import ALL_TABLES, STAR_SCHEMA, CUSTOMERS
+from basketry.schema import ALL_TABLES, CUSTOMERS, SPECS, STAR_SCHEMA, conform
 from basketry.sources import csv as csv_io
 from basketry.sources import jdbc, warehouse
 from basketry.sources.paths import path_exists
@@ -24,7 +26,7 @@ from basketry.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
 
-MODEL_OUTPUTS = ("customer_segments", "clv_predictions")
+MODEL_OUTPUTS = ("customer_segments", "clv_predictions", "churn_risk_scores")
 
 
 def default_warehouse(spark: SparkSession, source_dir: str) -> str:
@@ -33,7 +35,7 @@ def default_warehouse(spark: SparkSession, source_dir: str) -> str:
 
 
 def stored_models(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame | None:
-    """Customers with the segments and predictions that earlier model runs stored; None if there are none."""
+    """Customers with the model outputs that earlier runs stored; None if there are none."""
     found = {}
     for name in MODEL_OUTPUTS:
         path = f"{warehouse_dir.rstrip('/')}/_models/{name}"
@@ -41,10 +43,11 @@ def stored_models(spark: SparkSession, source_dir: str, warehouse_dir: str) -> D
             found[name] = spark.read.parquet(path)
     if not found:
         return None
-    segments, predictions = (found.get(name) for name in MODEL_OUTPUTS)
+    segments, predictions, risks = (found.get(name) for name in MODEL_OUTPUTS)
     if predictions is not None and (lost := customer_ops.oversized_predictions(predictions)):
         log.warning("%d predictions are too large for clv_predicted and are stored as NULL", lost)
-    return customer_ops.enrich_customers(ShopTables(spark, source_dir).customers(), segments, predictions)
+    enriched = customer_ops.enrich_customers(ShopTables(spark, source_dir).customers(), segments, predictions)
+    return enriched if risks is None else enriched.join(risks.drop("churned"), "customer_id", "left")
 
 
 def load_star_schema(
@@ -116,6 +119,44 @@ def export_tables_csv(spark: SparkSession, source_dir: str, target_dir: str | No
     return csv_io.export_tables_csv({n: t.raw(n) for n in names}, target)
 
 
+def incremental_warehouse_load(
+    spark: SparkSession, delivery: dict[str, DataFrame], warehouse_dir: str, merge_id: str | None = None
+) -> DataFrame:
+    """Merge a delivery of raw shop tables into the loaded warehouse; returns the counts of each table.
+
+    New rows are inserted, changed ones replaced, all others kept, and so are the model
+    outputs of stored customers. Pass the same ``merge_id`` to redo a merge that stopped
+    partway.
+    """
+    rows = {name: conform(raw, SPECS[name]).distinct() for name, raw in delivery.items()}
+    return warehouse.merge_delivery(spark, warehouse_dir, rows, merge_id or uuid4().hex)
+
+
+def churn_risk_scores(
+    spark: SparkSession,
+    source_dir: str,
+    cutoff=forecast_ops.DEFAULT_CUTOFF,
+    warehouse_dir: str | None = None,
+    trees: int = 100,
+) -> DataFrame:
+    """Estimate each earlier buyer's risk of not ordering again, and put it on the warehouse's customers.
+
+    The scores are stored with the warehouse's other model outputs, where later loads find
+    them, and the error on held-out customers beside them.
+    """
+    target = _loaded_warehouse(spark, source_dir, warehouse_dir)
+    t = ShopTables(spark, source_dir)
+    dataset = checkpointed(forecast_ops.churn_training_set(t.customers(), t.orders(), t.lines(), cutoff))
+    scores, error = forecast_ops.churn_scores(spark, dataset, trees=trees)
+    path = f"{target}/_models/churn_risk_scores"
+    scores.write.mode("overwrite").parquet(path)
+    error.write.mode("overwrite").parquet(forecast_plan.metrics_path(path))
+    stored = spark.read.parquet(path)
+    scored = conform(t.customers(), CUSTOMERS).join(stored.drop("churned"), "customer_id")
+    warehouse.merge_delivery(spark, target, {CUSTOMERS.name: scored}, uuid4().hex)
+    return stored
+
+
 def run_sql_reports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the four SQL reports over the loaded warehouse, store them; returns report and row count."""
     target = _loaded_warehouse(spark, source_dir, warehouse_dir)

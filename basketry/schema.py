@@ -131,6 +131,7 @@ EXPERIMENT = TableSpec(
 CUSTOMER_MODEL_COLUMNS = (
     ColumnSpec("clv_predicted", MONEY),
     ColumnSpec("customer_segment", T.StringType(), max_length=50),
+    ColumnSpec("churn_risk_score", T.DecimalType(5, 4)),
 )
 
 # The five star-schema tables in load order: dimensions before facts.

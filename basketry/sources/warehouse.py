@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.schema import CUSTOMER_MODEL_COLUMNS, CUSTOMERS, STAR_SCHEMA, TableSpec, conform, declared_ddl
+from basketry.schema import CUSTOMER_MODEL_COLUMNS, CUSTOMERS, SPECS, STAR_SCHEMA, TableSpec, conform, declared_ddl
 from basketry.sources.paths import path_exists
 from basketry.sources.tables import ShopTables
 
@@ -41,13 +41,14 @@ def create_star_schema(spark: SparkSession, database: str, warehouse_dir: str) -
 def prepare_table(raw: DataFrame, spec: TableSpec, enriched: DataFrame | None = None) -> DataFrame:
     """Declared columns and types, declared defaults filled, identical repeated rows stored once.
 
-    For customers, the model columns come from ``enriched`` (customer_id,
-    customer_segment, clv_predicted) or are NULL.
+    For customers, the model columns come from ``enriched`` (customer_id and any of
+    them) or are NULL.
     """
     table = conform(raw, spec).distinct()
     if spec.name == CUSTOMERS.name:
         if enriched is not None:
-            model_cols = enriched.select("customer_id", "clv_predicted", "customer_segment").distinct()
+            known = [c.name for c in CUSTOMER_MODEL_COLUMNS if c.name in enriched.columns]
+            model_cols = enriched.select("customer_id", *known).distinct()
             table = table.join(model_cols, "customer_id", "left")
         for c in CUSTOMER_MODEL_COLUMNS:
             if c.name not in table.columns:
@@ -120,6 +121,57 @@ def load_star_schema(
     return reduce(DataFrame.unionByName, counts) if counts else none
 
 
+def merge_rows(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """Stored rows with the delivered ones put in, and what became of each row in ``change``.
+
+    A delivered row with a new key is ``inserted``. A stored row that differs from the
+    delivered one in any delivered column is ``updated``; NULL equals NULL. All others are
+    ``kept``. Columns missing from the delivery keep their stored values. ``key`` is unique
+    and never NULL on both sides.
+    """
+    old, new = F.col("old"), F.col("new")
+    both = stored.select(key, F.struct("*").alias("old")).join(
+        delivered.select(key, F.struct("*").alias("new")), key, "full"
+    )
+    added = [c for c in delivered.columns if c not in stored.columns]
+    before = {c: old[c] for c in stored.columns} | {c: F.lit(None) for c in added}
+    same = reduce(lambda a, b: a & b, [new[c].eqNullSafe(before[c]) for c in delivered.columns])
+    change = F.when(old.isNull(), "inserted").when(new.isNull() | same, "kept").otherwise("updated")
+    merged = [
+        F.when(new.isNotNull(), new[c]).otherwise(value) if c in delivered.columns else value
+        for c, value in before.items()
+    ]
+    return both.select(*[value.alias(c) for c, value in zip(before, merged)], change.alias("change"))
+
+
+def merge_delivery(spark: SparkSession, warehouse_dir: str, delivery: dict[str, DataFrame], merge_id: str) -> DataFrame:
+    """Merge delivered tables into the warehouse by their keys (``merge_rows``).
+
+    All merged tables are first written below ``_merges/<merge_id>``, and only then replace
+    the warehouse tables. After a stop, run the merge again with its ``merge_id``: finished
+    tables there are used as they are, so the warehouse ends as after one uninterrupted
+    merge. Returns table_name, rows_before, rows_inserted, rows_updated and rows_after.
+    """
+    staged = {name: table_path(warehouse_dir, f"_merges/{merge_id}/{name}") for name in delivery}
+    for name, rows in delivery.items():
+        if not path_exists(spark, f"{staged[name]}/_SUCCESS"):
+            stored = spark.read.parquet(table_path(warehouse_dir, name))
+            replace_table(merge_rows(stored, rows, SPECS[name].key[0]), staged[name])
+    for name, path in staged.items():
+        replace_table(spark.read.parquet(path).drop("change"), table_path(warehouse_dir, name))
+        spark.catalog.refreshByPath(table_path(warehouse_dir, name))
+    counts = [
+        spark.read.parquet(path).agg(
+            F.count_if(F.col("change") != "inserted").alias("rows_before"),
+            F.count_if(F.col("change") == "inserted").alias("rows_inserted"),
+            F.count_if(F.col("change") == "updated").alias("rows_updated"),
+            F.count("change").alias("rows_after"),
+        ).select(F.lit(name).alias("table_name"), "*")
+        for name, path in staged.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def is_loaded(spark: SparkSession, warehouse_dir: str) -> bool:
     """Whether a finished load has left all warehouse tables."""
     return all(path_exists(spark, f"{table_path(warehouse_dir, s.name)}/_SUCCESS") for s in STAR_SCHEMA)

@@ -5,14 +5,32 @@ from __future__ import annotations
 import pytest
 
 from basketry.operators import intervals, sales
-from basketry.plans import quality, reports, warehouse
+from basketry.plans import forecast, quality, reports, warehouse
 from basketry.plans.segments import default_output
 from basketry.config import stable_token
 from basketry.session import PARTITIONS, UNKNOWN_SIZE_PARTITIONS, recommended_conf
 from basketry.sources.csv import read_csv_table, write_csv_table
 from basketry.sources.paths import path_exists, total_bytes
 from basketry.sources.tables import ShopTables
-from basketry.sources.warehouse import warehouse_tables
+from basketry.sources.warehouse import merge_delivery, merge_rows, warehouse_tables
+from tests.oracle import duckdb_rows
+
+RECENT_ACTIVITY = """
+WITH orders AS (
+  SELECT DISTINCT order_id, customer_id, order_date FROM fact_orders
+  WHERE order_date >= TIMESTAMP '2025-07-01' AND order_date < TIMESTAMP '2026-07-01'
+), lines AS (SELECT DISTINCT * FROM fact_order_items),
+nets AS (
+  SELECT order_id, sum(coalesce(quantity, 1) * unit_price - coalesce(discount_amount, 0)) AS net FROM lines GROUP BY order_id
+), buyers AS (
+  SELECT customer_id, max(order_date) AS last_date, count(*) AS n, sum(net) AS net
+  FROM orders LEFT JOIN nets USING (order_id) GROUP BY customer_id
+)
+SELECT DISTINCT customer_id,
+  coalesce(CAST(floor(epoch(TIMESTAMP '2026-07-01' - last_date) / 86400) AS BIGINT), 365) AS recency,
+  coalesce(n, 0) AS frequency, CAST(coalesce(net, 0) AS DECIMAL(38, 2)) AS monetary
+FROM dim_customers LEFT JOIN buyers USING (customer_id)
+"""
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +94,57 @@ def test_large_extract_without_text_is_split(spark, tmp_path):
         assert read.rdd.getNumPartitions() > 2 and read.count() == 200_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def _customers(spark, rows):
+    return spark.createDataFrame(rows, "customer_id long, age int, customer_segment string")
+
+
+def test_merge_inserts_replaces_and_keeps(spark):
+    stored = _customers(spark, [(1, 30, "a"), (2, None, "b"), (3, 50, "c")])
+    delivered = spark.createDataFrame([(1, 31), (2, None), (4, 20)], "customer_id long, age int")
+    merged = merge_rows(stored, delivered, "customer_id")
+    assert {tuple(r) for r in merged.collect()} == {
+        (1, 31, "a", "updated"), (2, None, "b", "kept"), (3, 50, "c", "kept"), (4, 20, None, "inserted"),
+    }
+
+
+def test_stopped_merge_ends_like_a_whole_one(spark, tmp_path):
+    target = str(tmp_path)
+    _customers(spark, [(1, 30, "a"), (2, 40, "b")]).write.parquet(f"{target}/dim_customers")
+    delivery = {"dim_customers": spark.createDataFrame([(2, 41), (3, 20)], "customer_id long, age int")}
+    expected = [("dim_customers", 2, 1, 1, 3)]
+    assert [tuple(r) for r in merge_delivery(spark, target, delivery, "first").collect()] == expected
+    # As if the merge had stopped while it replaced the table.
+    _customers(spark, []).write.mode("overwrite").parquet(f"{target}/dim_customers")
+    assert [tuple(r) for r in merge_delivery(spark, target, delivery, "first").collect()] == expected
+    rows = {tuple(r) for r in spark.read.parquet(f"{target}/dim_customers").collect()}
+    assert rows == {(1, 30, "a"), (2, 41, "b"), (3, 20, None)}
+    assert [tuple(r) for r in merge_delivery(spark, target, delivery, "again").collect()] == [("dim_customers", 3, 0, 0, 3)]
+
+
+def test_churn_scores_are_calibrated_and_stored(spark, loaded):
+    source, target = loaded
+    scores = warehouse.churn_risk_scores(spark, source, warehouse_dir=target, trees=20)
+    total, known, scored = scores.selectExpr("count(*)", "count(churned)", "count(churn_risk_score)").first()
+    assert total == ShopTables(spark, source).customers().count() and 0 < known == scored < total
+    share, mean, low, high = scores.selectExpr(
+        "avg(int(churned))", "avg(churn_risk_score)", "min(churn_risk_score)", "max(churn_risk_score)"
+    ).first()
+    assert abs(share - float(mean)) < 0.05 and low >= 0 and high <= 1
+    known_scores = scores.where("churned is not null").groupBy("churned").agg({"churn_risk_score": "avg"})
+    means = dict(map(tuple, known_scores.collect()))
+    assert means[True] > means[False]
+    customers = spark.read.parquet(f"{target}/dim_customers")
+    assert customers.where("churn_risk_score is not null").count() == known
+    assert customers.where("customer_segment is null").count() == 0
+    assert spark.read.parquet(f"{target}/_models/churn_risk_scores_metrics").first()["rows"] == -(-known // 5)
+
+
+def test_next_period_uses_the_last_twelve_months_and_a_saved_model(spark, small_dir, tmp_path):
+    out = str(tmp_path / "next")
+    predicted = forecast.clv_next_period(spark, small_dir, output_dir=out, trees=10)
+    _, rows = duckdb_rows(RECENT_ACTIVITY, small_dir)
+    got = {r["customer_id"]: (r["recency"], r["frequency"], r["monetary"]) for r in predicted.collect()}
+    assert got == {r[0]: r[1:] for r in rows}
+    assert path_exists(spark, f"{out}_model/forest") and predicted.where("predicted_spend is null").count() == 0
