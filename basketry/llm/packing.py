@@ -114,6 +114,7 @@ def pack_texts(
     text_column: str = "text",
     source_column: str = "source",
     cluster_column: str | None = None,
+    size_column: str | None = None,
 ) -> DataFrame:
     """Place every byte of every text in a bin of ``capacity`` bytes.
 
@@ -122,13 +123,15 @@ def pack_texts(
     A text longer than a bin fills bins of its own; only its last piece shares one.
     Null and empty texts take no room: they have one row of length 0 without a bin. Without ``cluster_column`` equal texts are
     a cluster. Null sources count as one source, null clusters as one cluster. Repeated rows
-    are texts of their own. An empty table gives an empty result.
+    are texts of their own. An empty table gives an empty result. With ``size_column``, the
+    texts' UTF-8 bytes, and ``cluster_column`` the texts themselves are not read.
     """
-    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit("")) if not (size_column and cluster_column) else None
+    size = F.col(size_column) if size_column else F.octet_length(text)
     cluster = F.xxhash64(cluster_column) if cluster_column else F.xxhash64(text)
     measured = docs.select(
         F.col(id_column).alias("id"),
-        F.octet_length(text).cast("long").alias("size"),
+        size.cast("long").alias("size"),
         F.pmod(F.xxhash64(F.coalesce(F.col(source_column).cast("string"), F.lit(""))), F.lit(SOURCE_BITS)).alias("source"),
         F.shiftrightunsigned(cluster, 1).alias("cluster"),
     )

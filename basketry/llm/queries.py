@@ -13,6 +13,7 @@ from basketry.llm.embeddings import near_duplicate_vectors
 from basketry.llm.html_text import extract_main_text
 from basketry.llm.jaccard import ngram_jaccard_join
 from basketry.llm.licenses import find_licenses
+from basketry.llm.links import saved
 from basketry.llm.packing import pack_texts
 from basketry.llm.quality import ByteNetwork, fit_quality, score_quality
 from basketry.llm.reputation import Rule, filter_urls
@@ -79,8 +80,15 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Where each document's bytes lie in training sequences of 8 KiB."""
-    return pack_texts(_table(spark, source_dir, "documents"))
+    """Where each document's bytes lie in training sequences of 8 KiB, none with two near-duplicate texts."""
+    text = F.coalesce("text", F.lit(""))
+    # All that packing needs of a document goes through the join as its id, so no text is shuffled for it.
+    row = F.struct("doc_id", "source", F.octet_length(text).alias("size"), F.xxhash64(text).alias("text_hash"))
+    docs = _table(spark, source_dir, "documents").select(row.alias("row"), "text")
+    groups = saved(ngram_jaccard_join(docs, "row"))
+    # Texts without a word are in no group, but may be equal.
+    cluster = F.when(F.col("n_shingles") > 0, F.xxhash64("component_id")).otherwise(F.col("row.text_hash"))
+    return pack_texts(groups.select("row.*", cluster.alias("cluster")), cluster_column="cluster", size_column="size")
 
 
 def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 from basketry.llm.packing import CLUSTER_BITS, SOURCE_BITS, best_fit, pack_texts
+from basketry.llm.queries import packed_sequences
 
 
 def test_every_byte_once_and_no_conflicts(spark):
@@ -58,3 +59,24 @@ def test_hot_source_and_empty_table(spark):
     docs = spark.range(3000).selectExpr("id doc_id", "repeat('x', int(id % 90) + 1) text", "'one' source")
     assert pack_texts(docs, capacity=100).select("bin_id").distinct().count() == 3000
     assert pack_texts(docs.limit(0)).count() == 0
+
+
+def test_near_copies_of_several_sources_lie_in_different_sequences(spark, tmp_path):
+    # Texts made up for the test: ten families of four copies with one changed word each.
+    rows = [
+        (10 * family + copy, " ".join(f"w{family}x{k}" for k in range(60)) + f" end{copy}", f"s{copy}")
+        for family in range(10)
+        for copy in range(4)
+    ]
+    rows += [(200, " \n", "s7"), (201, " \n", "s8"), (202, None, None), (203, "a b", "s5"), (203, "c d", "s6"), (None, "e f", "s9")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.length) for r in placed) == sorted((k or 0, len(text or "")) for k, text, _ in rows)
+    held = defaultdict(list)
+    for r in placed:
+        if r.doc_id is not None and r.doc_id < 200:
+            held[r.bin_id].append(r.doc_id // 10)
+    assert all(len(set(families)) == len(families) for families in held.values())
+    bin_of = {r.doc_id: r.bin_id for r in placed}
+    assert bin_of[200] != bin_of[201]
