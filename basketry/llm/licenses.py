@@ -3,7 +3,8 @@
 Places to look at are where a template's rarest word occurs. Around each, words that are
 unique in both the text and the template anchor the alignment; the longest increasing
 subsequence of the anchors is kept, and the gaps between them are aligned in the same way.
-The share of the template's words that are aligned is its coverage.
+The share of the template's words that are aligned is its coverage. Words that tell licenses
+apart, such as version numbers, must all be aligned, with no other such word between them.
 """
 
 from __future__ import annotations
@@ -62,6 +63,12 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     ),
 }
 
+#: Words that tell licenses with similar notices apart.
+TELLING = frozenset(
+    b"0 1 2 3 4 5 apache mozilla eclipse gnu lesser library affero cc creative nc noncommercial sa sharealike nd"
+    b" noderivatives noderivs".split()
+)
+
 
 def increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest subsequence of pairs, sorted by the first value, whose second values increase."""
@@ -103,6 +110,14 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def same_license(text: list[bytes], template: list[bytes], pairs: list[tuple[int, int]]) -> bool:
+    """Whether all telling words of the template are aligned and the text has no other between them."""
+    told = [i for i, j in pairs if template[j] in TELLING]
+    if len(told) < sum(w in TELLING for w in template):
+        return False
+    return not told or sum(w in TELLING for w in text[told[0] : told[-1] + 1]) == len(told)
+
+
 def notices(text: str | None, templates: list[tuple[str, list[bytes]]], coverage: float) -> list[dict]:
     """Notices in a text, in order: license, coverage, and positions of the first and last word."""
     words = normal_words(text)
@@ -115,13 +130,18 @@ def notices(text: str | None, templates: list[tuple[str, list[bytes]]], coverage
         seeds = [w for w in rare if counts[w]][: missing + 1]
         if sum(w in counts for w in template) < coverage * len(template):
             continue
-        wanted, reach, end = set(seeds), len(template) + len(template) // 4, 0
-        for at in (k for k, w in enumerate(words) if w in wanted):
+        more, end = len(template) // 4, 0
+        reach = len(template) + more
+        # Where a notice around a seed begins at the earliest and ends at the latest, from the seed.
+        around = {w: (template[::-1].index(w) + 1 - reach, reach - template.index(w)) for w in seeds}
+        for at in (k for k, w in enumerate(words) if w in around):
             if at < end:
                 continue
-            begin = max(end, at - reach)
-            pairs = align(words[begin : at + reach], template)
-            if len(pairs) >= coverage * len(template):
+            before, after = around[words[at]]
+            begin = max(end, at + before)
+            near = words[begin : at + after]
+            pairs = align(near, template)
+            if len(pairs) >= coverage * len(template) and same_license(near, template, pairs):
                 first, last = begin + pairs[0][0], begin + pairs[-1][0]
                 if last - first <= reach:
                     found.append((len(pairs) / len(template), len(pairs), first, last, name))

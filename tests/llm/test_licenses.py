@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from basketry.llm.licenses import TEMPLATES, align, find_licenses, increasing
+from basketry.llm.decontamination import normal_words
+from basketry.llm.licenses import TEMPLATES, align, find_licenses, increasing, notices
 
 FILLER = "the work of a notice under which words may be used and copied "
 
@@ -26,6 +27,21 @@ def test_exact_edited_and_absent_notices(spark):
     assert find_licenses(df.limit(0)).count() == 0
 
 
+def found(text):
+    templates = [(name, normal_words(t)) for name, texts in TEMPLATES.items() for t in texts]
+    return [n["license"] for n in notices(text, templates, 0.85)]
+
+
+def test_a_missing_or_extra_word_that_names_the_license_counts():
+    assert "CC-BY-NC-4.0" not in found("Licensed under CC BY 4.0.")
+    assert "GPL-3.0" not in found("This work is licensed under the GNU General Public License, version 2.")
+    long = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    assert "CC-BY-4.0" not in found(long.format("-ShareAlike"))
+    assert found(long.format("")) == ["CC-BY-4.0"] and found(long.format("-NonCommercial")) == ["CC-BY-NC-4.0"]
+    assert "Apache-2.0" not in found("Licensed under the Eclipse License, Version 2.0.")
+    assert found("This has 2 parts. " + TEMPLATES["GPL-3.0"][0] + " It has 4 pages.") == ["GPL-3.0"]
+
+
 def test_alignment_increases_and_matches():
     pick = random.Random(8)
     for _ in range(200):
