@@ -21,6 +21,28 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from basketry.llm.batches import pieces
 from basketry.llm.decontamination import normal_words
 
+#: The name of a notice that grants nothing.
+RESERVED = "All-Rights-Reserved"
+
+
+def gnu_notices(kind: str, version: str) -> tuple[str, str]:
+    """The short and the long notice of a GNU license."""
+    return (
+        f"This work is licensed under the GNU {kind} License, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}"
+        f" License as published by the Free Software Foundation, either version {version} of the License, or (at your"
+        " option) any later version.",
+    )
+
+
+def cc_notices(short: str, long: str) -> tuple[str, str]:
+    """The short and the long notice of a Creative Commons license."""
+    return (
+        f"Licensed under CC {short} 4.0.",
+        f"This work is licensed under a Creative Commons {long} 4.0 International License.",
+    )
+
+
 #: Notices of common licenses: a name, and texts that state it.
 TEMPLATES: dict[str, tuple[str, ...]] = {
     "MIT": (
@@ -37,17 +59,30 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
         " http://www.apache.org/licenses/LICENSE-2.0",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-        " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
-        " option) any later version.",
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was"
+        " not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "GPL-2.0": gnu_notices("General Public", "2"),
+    "GPL-3.0": gnu_notices("General Public", "3"),
+    "LGPL-2.0": gnu_notices("Library General Public", "2"),
+    "LGPL-2.1": gnu_notices("Lesser General Public", "2.1"),
+    "LGPL-3.0": gnu_notices("Lesser General Public", "3"),
+    "AGPL-3.0": gnu_notices("Affero General Public", "3"),
+    "CC-BY-4.0": cc_notices("BY", "Attribution"),
+    "CC-BY-SA-4.0": cc_notices("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": cc_notices("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": cc_notices("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": cc_notices("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": cc_notices("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "BSD-2-Clause": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+        " the following conditions are met: Redistributions of source code must retain the above copyright notice,"
+        " this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the"
+        " above copyright notice, this list of conditions and the following disclaimer in the documentation and/or"
+        " other materials provided with the distribution.",
     ),
-    "CC-BY-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License.",),
     "BSD-3-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met: Redistributions of source code must retain the above copyright notice,"
@@ -61,6 +96,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    RESERVED: ("All rights reserved.",),
 }
 
 #: Words that tell licenses with similar notices apart.
@@ -124,12 +160,12 @@ def notices(text: str | None, templates: list[tuple[str, list[bytes]]], coverage
     counts = Counter(words)
     found = []
     for name, template in templates:
+        if sum(w in counts for w in template) < coverage * len(template):
+            continue
         rare = sorted(set(template), key=lambda w: (counts[w], w))
         # So many of the template's words may be missing that one of the others must be there.
         missing = int(len(template) * (1 - coverage))
         seeds = [w for w in rare if counts[w]][: missing + 1]
-        if sum(w in counts for w in template) < coverage * len(template):
-            continue
         more, end = len(template) // 4, 0
         reach = len(template) + more
         # Where a notice around a seed begins at the earliest and ends at the latest, from the seed.
@@ -147,7 +183,7 @@ def notices(text: str | None, templates: list[tuple[str, list[bytes]]], coverage
                     found.append((len(pairs) / len(template), len(pairs), first, last, name))
                     end = last + 1
     kept: list[tuple] = []
-    for notice in sorted(found, key=lambda n: (-n[0], -n[1], n[2], n[4])):
+    for notice in sorted(found, key=lambda n: (-n[1], -n[0], n[2], n[4])):
         if all(notice[3] < k[2] or notice[2] > k[3] for k in kept):
             kept.append(notice)
     kept.sort(key=lambda n: n[2])
@@ -173,7 +209,7 @@ def find_licenses(
 
     A notice has its ``license``, the ``coverage`` of the template (at least the one asked
     for) and the positions of its ``first`` and ``last`` word. Of notices that overlap, the one
-    with the best coverage stays, then the one with more words. A null or empty text has
+    with the most aligned words stays, then the one with the best coverage. A null or empty text has
     none. A ``notices`` column is replaced. Repeated rows are kept; an empty table gives an
     empty result.
     """

@@ -12,7 +12,7 @@ from basketry.llm.decontamination import find_benchmark_passages
 from basketry.llm.embeddings import near_duplicate_vectors
 from basketry.llm.html_text import extract_main_text
 from basketry.llm.jaccard import ngram_jaccard_join
-from basketry.llm.licenses import find_licenses
+from basketry.llm.licenses import RESERVED, find_licenses
 from basketry.llm.links import saved
 from basketry.llm.packing import pack_texts
 from basketry.llm.quality import ByteNetwork, fit_quality, score_quality
@@ -134,9 +134,11 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The license notices in each document, and the first one's license."""
+    """The license notices in each document, and the first license; reserved rights count if there is none."""
     found = find_licenses(_table(spark, source_dir, "documents").select("doc_id", "text"))
-    return found.select("doc_id", F.get("notices", F.lit(0))["license"].alias("license"), "notices")
+    granted = F.filter("notices", lambda notice: notice["license"] != RESERVED)
+    first = F.coalesce(*(F.get(kind, F.lit(0))["license"] for kind in (granted, F.col("notices"))))
+    return found.select("doc_id", first.alias("license"), "notices")
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

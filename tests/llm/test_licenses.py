@@ -6,6 +6,7 @@ import random
 
 from basketry.llm.decontamination import normal_words
 from basketry.llm.licenses import TEMPLATES, align, find_licenses, increasing, notices
+from basketry.llm.queries import license_notices
 
 FILLER = "the work of a notice under which words may be used and copied "
 
@@ -42,6 +43,22 @@ def test_a_missing_or_extra_word_that_names_the_license_counts():
     assert found("This has 2 parts. " + TEMPLATES["GPL-3.0"][0] + " It has 4 pages.") == ["GPL-3.0"]
 
 
+def test_every_template_is_found_as_its_own_license():
+    for name, texts in TEMPLATES.items():
+        for text in texts:
+            assert found(f"{FILLER}. {text} {FILLER}") == [name]
+    assert found("(c) A. Writer. All rights reserved.") == ["All-Rights-Reserved"]
+    assert found("Licensed under CC BY 4.0.") == ["CC-BY-4.0"]
+    assert found("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+
+
+def test_a_license_counts_before_reserved_rights(spark, tmp_path):
+    rows = [(1, "All rights reserved. " + TEMPLATES["BSD-3-Clause"][0]), (2, "All rights reserved."), (3, "none")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.license for r in license_notices(spark, str(tmp_path)).collect()}
+    assert got == {1: "BSD-3-Clause", 2: "All-Rights-Reserved", 3: None}
+
+
 def test_alignment_increases_and_matches():
     pick = random.Random(8)
     for _ in range(200):
