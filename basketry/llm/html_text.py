@@ -2,9 +2,10 @@
 
 Each paragraph has points for its length and its commas. It passes them to the elements
 around it, in full to the nearest and less to those further out. An element's score is
-discounted by the share of its text that is in links. The element with the best score is
-kept with those siblings that score well, too, and all text in them is returned in page
-order, without lists of links. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
+discounted by the share of its text that is in links. If the element with the best score is
+in an article or a main element, that is kept with those siblings of its kind that score well,
+too. On other pages all text around the best element is kept, however short, unless it is
+mostly links. Text is returned in page order, without lists of links. Menus, headers, footers, sidebars, notices, adverts, forms and comments are left
 out by their tag, role, class or id.
 """
 
@@ -98,10 +99,10 @@ def is_left_out(tag: str, attrs: str) -> bool:
 
 
 class Page:
-    """The blocks of a page: text, the element that holds it, and how much of it is in links."""
+    """The blocks of a page: text, the element that holds it, and how many characters are in links."""
 
     def __init__(self, source: str):
-        self.blocks: list[tuple[str, Element]] = []
+        self.blocks: list[tuple[str, Element, int]] = []
         self.at = Element("html", None)
         self.parts: list[str] = []
         self.n_link_chars = 0
@@ -123,13 +124,14 @@ class Page:
     def _close_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            self.blocks.append((text, self.at))
+            n_link_chars = min(self.n_link_chars, len(text))
+            self.blocks.append((text, self.at, n_link_chars))
             for k, element in enumerate(e for e in self.at.around() if e.tag not in PARAGRAPHS):
                 points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
                 element.score += points / (1, 2)[k] if k < 2 else points / (3 * k)
             for element in self.at.around():
                 element.n_chars += len(text)
-                element.n_link_chars += min(self.n_link_chars, len(text))
+                element.n_link_chars += n_link_chars
         self.parts, self.n_link_chars = [], 0
 
     def _tag(self, tag: str, is_end: bool, attrs: str) -> None:
@@ -164,30 +166,38 @@ def is_link_list(element: Element) -> bool:
 
 
 def main_text(source: str | None) -> str:
-    """Text of the main element of a page and of siblings like it; blocks are joined by a space."""
+    """Text of the main element of a page and of what belongs to it; blocks are joined by a space."""
     page = Page(source or "")
     if not page.blocks:
         return ""
-    elements = {id(e): e for _, at in page.blocks for e in at.around() if e.tag not in PARAGRAPHS}
+    elements = {id(e): e for _, at, _ in page.blocks for e in at.around() if e.tag not in PARAGRAPHS}
     best = max(elements.values(), key=worth)
     # An article or a main element around the best one is the whole of what it is a part of.
     for element in best.around():
         if element.tag in ("article", "main"):
             best = element
-    kept = {id(best)}
-    for _, at in page.blocks:
-        for element in at.around():
-            if element.parent is best.parent and element.parent and best.tag not in ("article", "main"):
-                density = element.n_link_chars / max(1, element.n_chars)
-                if element.tag in PARAGRAPHS and density < 0.25 or worth(element) >= max(3.0, 0.2 * worth(best)):
-                    kept.add(id(element))
-            elif element.parent is best.parent and element.tag == best.tag and worth(element) >= 0.2 * worth(best):
-                kept.add(id(element))
-    return " ".join(
-        text
-        for text, at in page.blocks
-        if any(id(e) in kept for e in at.around()) and not any(is_link_list(e) for e in at.around() if e is not best)
-    )
+    whole = best.tag in ("article", "main")
+    holders = {id(e) for e in best.around()}
+    kept = []
+    for text, at, n_link_chars in page.blocks:
+        inner = [e for e in at.around() if id(e) not in holders]
+        outermost = inner[-1] if inner else None
+        if any(e is best for e in at.around()):
+            is_main = True
+        elif whole:
+            is_main = (
+                outermost is not None
+                and outermost.parent is best.parent
+                and outermost.tag == best.tag
+                and worth(outermost) >= 0.2 * worth(best)
+            )
+        elif outermost:
+            is_main = outermost.n_link_chars <= 0.5 * outermost.n_chars
+        else:
+            is_main = n_link_chars <= 0.5 * len(text)
+        if is_main and not any(is_link_list(e) for e in inner):
+            kept.append(text)
+    return " ".join(kept)
 
 
 def _extract(batches: Iterator[pa.RecordBatch], html_index: int) -> Iterator[pa.RecordBatch]:

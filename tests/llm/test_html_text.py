@@ -30,6 +30,20 @@ def test_best_container_without_article_and_its_siblings():
     assert "One, with" in text and "Two, with" in text and "six" not in text
 
 
+def test_short_parts_beside_a_long_one_are_kept():
+    lead, last = "A short lead, in its own block.", "A short last section."
+    long = "".join(f"<p>Sentence {k}, long enough, with words, and more words.</p>" for k in range(60))
+    menu = "<div><a href=a>Home</a> <a href=b>News</a></div>"
+    for body in (f"<div>{long}</div>", f"<div><div>{long}</div><div>{long}</div></div>"):
+        text = main_text(f"<body>{menu}<div>{lead}</div>{body}<div><p>{last}</p></div><div class=sidebar>Other</div></body>")
+        assert text.startswith(f"{lead} Sentence 0,") and text.endswith(f"more words. {last}")
+
+
+def test_an_article_among_many_links_is_kept():
+    links = "<div>" + "<a href=a>One more page to read</a> " * 90 + "</div>"
+    assert main_text(f"<body>{links}<article>{BODY}</article></body>") == TEXT
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain &lt;text&#x3E; \n x"), (4, "<p>a<p>b"), (4, "<p>a<p>b"), (5, "<!-- only"), (6, "a < b")]
     rows += [(7, "<p>" + "word, " * 300_000)]
