@@ -75,8 +75,14 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int, n_keys: int) -> Iterato
             for at, row in zip(full.tolist(), _keys(filled, n_keys), strict=True):
                 keys[at] = row
         yield pa.RecordBatch.from_arrays(
-            [piece.column(0), pa.array(ids, mask=sizes == 0), pa.array(sizes), pa.array(keys, pa.list_(pa.int64()))],
-            ["id", "set_id", "n_shingles", "keys"],
+            [
+                piece.column(0),
+                piece.column(2),
+                pa.array(ids, mask=sizes == 0),
+                pa.array(sizes),
+                pa.array(keys, pa.list_(pa.int64())),
+            ],
+            ["id", "row_hash", "set_id", "n_shingles", "keys"],
         )
 
 
@@ -103,21 +109,25 @@ def ngram_jaccard_join(
     table gives an empty result.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    # Ids may be null or repeated, so a set's text is found by a hash of its whole row.
+    source = source.withColumn("row_hash", F.xxhash64("id", "text"))
     id_type = source.schema["id"].dataType.simpleString()
     signed = saved(
         source.mapInArrow(
             partial(_sign, width=width, n_keys=keys_needed(percent)),
-            f"id {id_type}, set_id long, n_shingles long, keys array<long>",
+            f"id {id_type}, row_hash long, set_id long, n_shingles long, keys array<long>",
         )
     )
     full = signed.where("set_id is not null")
-    sets = full.groupBy("set_id").agg(F.min("id").alias("first_id"), F.max("n_shingles").alias("n"))
+    sets = full.groupBy("set_id").agg(
+        F.min("id").alias("first_id"), F.min("row_hash").alias("row_hash"), F.max("n_shingles").alias("n")
+    )
     keyed = full.groupBy("set_id").agg(F.first("keys").alias("keys"))
     members = blocks_by_key(keyed.select(F.col("set_id").alias("node"), F.explode("keys").alias("key")))
     members = saved(members.join(sets.select(F.col("set_id").alias("node"), F.col("n").alias("size")), "node"))
 
     wanted = members.select(F.col("node").alias("set_id")).distinct().join(sets, "set_id")
-    texts = source.join(wanted.select("set_id", F.col("first_id").alias("id")), "id").select("set_id", "text")
+    texts = source.join(wanted.select("set_id", "row_hash"), "row_hash").select("set_id", "text")
     contents = texts.dropDuplicates(["set_id"]).mapInArrow(
         partial(_contents, width=width), "node long, payload binary"
     )

@@ -28,9 +28,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Of each group of near-duplicate texts keep the document with the smallest id."""
-    extra = ngram_jaccard_join(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicate texts keep the document with the smallest id, once.
+
+    Ids may be null or repeated, so a row is known by a hash of its id and text.
+    """
+    row_hash = F.xxhash64("doc_id", "text").alias("row_hash")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_hash).alias("row")
+    groups = ngram_jaccard_join(docs.select(row, "text"), "row")
+    extra = groups.where("row <> component_id").select("row.row_hash")
+    kept = docs.select("*", row_hash).join(extra, "row_hash", "left_anti")
+    return kept.dropDuplicates(["row_hash"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

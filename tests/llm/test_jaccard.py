@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm import jaccard
 from basketry.llm.jaccard import ngram_jaccard_join
+from corpus_pipeline import keep_one_of_each_group
 
 
 def runs_of(text, width=5):
@@ -84,6 +85,19 @@ def test_odd_rows(spark):
     assert got[1] == (0, 1) and got[5] == (1, 4) and got[8][1] == 7 and got[10][1] == 10
 
 
+def test_null_and_repeated_ids(spark):
+    # Texts made up for the test: two families of near copies.
+    a, b = (" ".join(f"{name}{k}" for k in range(60)) for name in "ab")
+    rows = [(None, a), (None, a + " end"), (5, b), (5, a + " more"), (7, b + " end"), (7, b + " end"), (9, "c d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r[0], r[1], r[2]) for r in ngram_jaccard_join(docs).collect()}
+    assert got == {(None, 56, 5), (None, 57, 5), (5, 56, 5), (5, 57, 5), (7, 57, 5), (9, 1, 9)}
+    kept = keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(5, a + " more"), (5, b), (9, "c d")]
+    copies = docs.where("doc_id = 7")
+    assert keep_one_of_each_group(spark, copies, "").count() == 1
+
+
 def test_repeated_rows_extra_columns_and_empty_table(spark):
     df = spark.createDataFrame([(2, "a b"), (2, "a b"), (1, "A b")], "doc_id long, text string")
     named = df.withColumns({"id": F.lit("x"), "set_id": F.lit(1), "keys": F.lit(None), "component_id": F.lit(5)})
