@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.config import work_dir
+from basketry.llm.alignment import align_texts, link_support
+from basketry.llm.byte_bpe import ByteBpe, decode_tokens, encode_texts, read_ranks, token_bytes
+from basketry.llm.centroids import cluster_vectors
 from basketry.llm.decontamination import find_benchmark_passages
 from basketry.llm.embeddings import near_duplicate_vectors
 from basketry.llm.html_text import extract_main_text
@@ -145,3 +149,37 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The main text of each page."""
     found = extract_main_text(_table(spark, source_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def _tokenizer_file(folder: str | None, name: str) -> str:
+    """A file of public tokenizers, by default in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def aligned_tokenizers(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary meet in each document."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    files = (_tokenizer_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = align_texts(docs, *files).withColumn("groups_sha256", digest).drop("groups")
+    columns = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return link_support(aligned).select(*columns)
+
+
+def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and digest of each document's byte-level tokens, and the digest of the text they decode to."""
+    bpe = ByteBpe(read_ranks(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken")))
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return decode_tokens(encode_texts(docs, bpe), bpe).select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(token_bytes("tokens"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forty clusters of embeddings after five rounds, with the spread and a digest of the centroid of each."""
+    placed = cluster_vectors(_table(spark, source_dir, "embeddings"), k=40, rounds=5)
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
