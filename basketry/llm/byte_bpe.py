@@ -32,6 +32,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 REMEMBERED = 1 << 18
 LONGEST_REMEMBERED = 64
 PIECE_BYTES = 1 << 20
+ROWS_AT_ONCE = 512
 _STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -49,7 +50,8 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """
     n = len(word)
     after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    heap = [(ranks[pair], at, at + 2) for at in range(n - 1) if (pair := word[at : at + 2]) in ranks]
+    rank_of = ranks.get
+    heap = [(rank, at, at + 2) for at in range(n - 1) if (rank := rank_of(word[at : at + 2])) is not None]
     heapify(heap)
     while heap:
         _, start, end = heappop(heap)
@@ -59,10 +61,10 @@ def merge_bytes(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         after[start], after[middle] = end, 0
         if end < n:
             before[end] = start
-            if (pair := word[start : after[end]]) in ranks:
-                heappush(heap, (ranks[pair], start, after[end]))
-        if start and (pair := word[before[start] : end]) in ranks:
-            heappush(heap, (ranks[pair], before[start], end))
+            if (rank := rank_of(word[start : after[end]])) is not None:
+                heappush(heap, (rank, start, after[end]))
+        if start and (rank := rank_of(word[before[start] : end])) is not None:
+            heappush(heap, (rank, before[start], end))
     ids, at = [], 0
     while at < n:
         ids.append(ranks[word[at : after[at]]])
@@ -183,18 +185,6 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, text_column: str = "text") -> Da
     return docs.mapInArrow(partial(_encode, bpe=shared, text_index=docs.columns.index(text_column)), schema)
 
 
-def _decode(batches: Iterator[pa.RecordBatch], bpe: Broadcast, tokens_index: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, batch.num_rows, 1024):
-            piece = batch.slice(first, 1024)
-            tokens = piece.column(tokens_index)
-            data, offsets = bpe.value.decode(tokens.flatten().to_numpy())
-            ends = np.cumsum(tokens.value_lengths().fill_null(0).to_numpy())
-            bounds = pa.array(offsets[np.concatenate(([0], ends)).astype(np.int64)])
-            texts = pa.Array.from_buffers(pa.large_binary(), len(piece), [None, bounds.buffers()[1], pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*piece.columns, texts.cast(pa.binary())], [*piece.schema.names, "decoded"])
-
-
 def decode_tokens(table: DataFrame, bpe: ByteBpe, tokens_column: str = "tokens") -> DataFrame:
     """All columns of ``table``, and ``decoded``, the bytes that the ids stand for.
 
@@ -202,19 +192,33 @@ def decode_tokens(table: DataFrame, bpe: ByteBpe, tokens_column: str = "tokens")
     null, there are no bytes. An id that the vocabulary lacks stops the job. A ``decoded``
     column is replaced. Repeated rows are kept; an empty table gives an empty result.
     """
-    table = table.drop("decoded") if tokens_column != "decoded" else table
-    schema = StructType([*table.schema.fields, StructField("decoded", BinaryType())])
     shared = table.sparkSession.sparkContext.broadcast(bpe)
-    return table.mapInArrow(partial(_decode, bpe=shared, tokens_index=table.columns.index(tokens_column)), schema)
+
+    def decode_rows(tokens: pa.Array) -> pa.Array:
+        data, offsets = shared.value.decode(tokens.flatten().to_numpy())
+        return _cut(data, offsets[_ends(tokens)])
+
+    @F.arrow_udf(BinaryType())
+    def decode(tokens: pa.Array) -> pa.Array:
+        steps = range(0, max(1, len(tokens)), ROWS_AT_ONCE)
+        return pa.concat_arrays([decode_rows(tokens.slice(first, ROWS_AT_ONCE)) for first in steps])
+
+    return table.withColumn("decoded", decode(tokens_column))
+
+
+def _ends(lists: pa.Array) -> np.ndarray:
+    """Where the items of each list begin in all of them, and where the last ones end."""
+    return np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))).astype(np.int64)
+
+
+def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    bounds = pa.array(offsets.astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds.buffers()[1], pa.py_buffer(data)])
 
 
 @F.arrow_udf(BinaryType())
 def _little_endian(tokens: pa.Array) -> pa.Array:
-    ids = tokens.flatten().cast(pa.int32())
-    ends = np.cumsum(tokens.value_lengths().fill_null(0).to_numpy())
-    bounds = pa.array((np.concatenate(([0], ends)) * 4).astype(np.int32))
-    data = ids.to_numpy().astype("<u4")
-    return pa.Array.from_buffers(pa.binary(), len(tokens), [None, bounds.buffers()[1], pa.py_buffer(data)])
+    return _cut(tokens.flatten().to_numpy().astype("<u4"), _ends(tokens) * 4)
 
 
 def token_bytes(tokens: str | Column) -> Column:

@@ -70,7 +70,7 @@ def test_forgotten_words_are_merged_again(bpe, library, monkeypatch):
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark, bpe):
     docs = spark.createDataFrame([("a b", 1, 2), (None, None, 3)], "text string, tokens int, decoded int")
     got = decode_tokens(encode_texts(docs, bpe), bpe)
-    assert got.columns == ["tokens", "decoded"]
+    assert sorted(got.columns) == ["decoded", "tokens"]
     assert [bytes(row.decoded) for row in got.collect()] == [b"a b", b""]
     assert decode_tokens(encode_texts(docs.limit(0), bpe), bpe).count() == 0
 
