@@ -9,9 +9,7 @@ from basketry.functions.expressions import (
     month_key,
     months_between_keys,
     parse_timestamp,
-    percent_change,
     rounded_ratio,
-    round_half_even,
     round_half_up,
     to_amount,
     whole_days,
@@ -28,9 +26,7 @@ __all__ = [
     "month_key",
     "months_between_keys",
     "parse_timestamp",
-    "percent_change",
     "rounded_ratio",
-    "round_half_even",
     "round_half_up",
     "student_t_two_sided",
     "to_amount",

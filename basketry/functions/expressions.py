@@ -115,21 +115,6 @@ def round_half_up(c: str | Column, places: int) -> Column:
     return F.round(_col(c), places)
 
 
-def round_half_even(c: str | Column, places: int) -> Column:
-    """Round halves to the even neighbour, as pandas and NumPy do."""
-    return F.bround(_col(c), places)
-
-
-def percent_change(current: str | Column, previous: str | Column) -> Column:
-    """100 x (current - previous) / previous; NULL when previous is NULL or 0.
-
-    The factor 100 is applied before dividing so decimal inputs keep their
-    precision up to the final rounding.
-    """
-    current, previous = _col(current), _col(previous)
-    return F.try_divide((current - previous) * F.lit(100), previous)
-
-
 def rounded_ratio(numerator: str | Column, denominator: str | Column, places: int = 2, half_even: bool = False) -> Column:
     """numerator / denominator, rounded once from the exact quotient; NULL when the denominator is 0 or NULL.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.expressions import rounded_ratio
 from basketry.functions.stats import chi_square_upper_tail, student_t_two_sided
+from basketry.schema import MONEY
 
 CONTROL = "Control"
 TREATMENT = "Treatment"
@@ -190,3 +191,33 @@ def ab_test_analysis(
     )
     both = conversion.unionByName(welch)
     return both.withColumn("significant", F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)))
+
+
+def experiment_users(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per experiment user from a raw checkout log, and the users who saw both arms.
+
+    A user's arm is that of their assignments; the arm on purchases is ignored. Their amount
+    is that of the first purchase at or after the first assignment (``event_id`` decides
+    between purchases of the same second), 0.00 without one. Users assigned to both arms
+    are left out, since the tests need separate arms. Minima don't change with
+    repeated rows, so copies needn't be removed first.
+    """
+    assigned = events.where("event_type = 'assigned'").groupBy("user_id").agg(
+        F.min("group").alias("group"), F.max("group").alias("other_group"), F.min("event_time").alias("assigned_at")
+    )
+    in_one_arm = F.col("group") == F.col("other_group")
+    bought = events.where("event_type = 'purchase'").select("user_id", "event_time", "event_id", "amount")
+    first = (
+        bought.join(assigned.where(in_one_arm).select("user_id", "assigned_at"), "user_id")
+        .where("event_time >= assigned_at")
+        .groupBy("user_id")
+        .agg(F.min(F.struct("event_time", "event_id", "amount")).alias("purchase"))
+    )
+    has_bought = F.col("purchase").isNotNull()
+    users = assigned.where(in_one_arm).join(first, "user_id", "left").select(
+        "user_id",
+        "group",
+        has_bought.cast("int").alias("converted"),
+        F.when(has_bought, F.col("purchase.amount")).otherwise(0).cast(MONEY).alias("purchase_amount"),
+    )
+    return users, assigned.where(~in_one_arm).select("user_id")

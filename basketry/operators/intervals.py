@@ -186,3 +186,43 @@ def repeat_purchase_rate(orders: DataFrame, windows=(30, 60, 90), bucket_unit: s
         "repeat_buyers",
         F.when(due <= orders.agg(F.max("order_date")).scalar(), F.col("repeat_buyers") / F.col("new_buyers")).alias("repeat_rate"),
     )
+
+
+def first_orders(orders: DataFrame) -> DataFrame:
+    """Each customer's first order (order_date, order_id) as ``first``; the lower id counts at the same second."""
+    return orders.groupBy("customer_id").agg(F.min(F.struct("order_date", "order_id")).alias("first"))
+
+
+def first_waits(orders: DataFrame) -> DataFrame:
+    """Per customer, whole days from the first to the second order, and whether there is a second one.
+
+    Without one the wait is still open, and runs to the latest of all orders.
+    """
+    firsts = first_orders(orders)
+    later = orders.join(firsts, "customer_id").where(F.struct("order_date", "order_id") > F.col("first"))
+    seconds = later.groupBy("customer_id").agg(F.min("order_date").alias("second"))
+    until = F.coalesce("second", orders.agg(F.max("order_date")).scalar())
+    return firsts.join(seconds, "customer_id", "left").select(
+        "customer_id", whole_days("first.order_date", until).alias("days"), F.col("second").isNotNull().alias("ended")
+    )
+
+
+def second_order_curve(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Share of new buyers still waiting to order again, per acquisition channel and day (Kaplan-Meier).
+
+    Only registered customers count. Buyers without a second order count as long as they
+    have been watched, so recent ones don't pull the share up. Windows run over one row per
+    channel and day.
+    """
+    buyers = first_waits(orders).join(customers.select("customer_id", "acquisition_channel"), "customer_id")
+    per_day = buyers.groupBy("acquisition_channel", "days").agg(
+        F.count(F.lit(1)).alias("leaving"), F.count_if("ended").alias("reordered")
+    )
+    channel = Window.partitionBy("acquisition_channel")
+    at_risk = F.sum("leaving").over(channel.orderBy(F.col("days").desc()))
+    still = F.product(1 - F.col("reordered") / F.col("at_risk")).over(channel.orderBy("days"))
+    return (
+        per_day.withColumn("at_risk", at_risk)
+        .where("reordered > 0")
+        .select("acquisition_channel", "days", "at_risk", "reordered", still.alias("share_waiting"))
+    )

@@ -6,7 +6,7 @@ so the declared rules are checked by these jobs. They report and never block.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -100,36 +100,36 @@ def column_violation_counts(tables: dict[str, DataFrame], specs: dict[str, Table
     return reduce(DataFrame.unionByName, parts)
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_key: str, relation: str) -> DataFrame:
-    """Foreign-key values of ``child`` with no parent row, with the distinct child rows carrying each.
+def foreign_key_values(child: DataFrame, spec: TableSpec, keys: list[tuple[str, str, str]]) -> DataFrame:
+    """How many distinct rows of ``child`` carry each foreign-key value, one row per ``relation`` and value.
 
-    Child rows are de-duplicated and counted per key value first (partial
-    aggregation), so the anti join sees one row per value however skewed the key is.
+    Only the table's key and its foreign keys are read, and copies removed once for all of
+    them. Counting per value before any join keeps a frequent value from weighing on one task.
     """
-    per_value = (
-        child.distinct()
-        .where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("key_value"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("orphan_rows"))
-    )
-    parents = parent.select(F.col(parent_key).alias("key_value")).distinct()
-    return per_value.join(parents, "key_value", "left_anti").select(
-        F.lit(relation).alias("relation"), F.col("key_value").cast("bigint").alias("key_value"), "orphan_rows"
-    )
+    rows = child.select(*spec.key, *(column for column, _, _ in keys)).distinct()
+    values = [
+        F.struct(F.lit(f"{spec.name}.{column}").alias("relation"), F.col(column).cast("bigint").alias("key_value"))
+        for column, _, _ in keys
+    ]
+    carried = rows.select(F.inline(F.array(*values))).where("key_value is not null")
+    return carried.groupBy("relation", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
 
 
 def orphan_report(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
-    """Orphan values of every declared foreign key whose parent table is present."""
-    parts = []
+    """Foreign-key values without a parent row, with the distinct child rows that carry each.
+
+    Covers every declared foreign key whose child and parent tables are present.
+    """
+    carried, parents = [], []
     for name, spec in specs.items():
-        if name not in tables:
-            continue
-        for column, parent_name, parent_key in spec.foreign_keys:
-            if parent_name in tables:
-                parts.append(
-                    orphan_rows(tables[name], column, tables[parent_name], parent_key, f"{name}.{column}")
-                )
-    return reduce(DataFrame.unionByName, parts)
+        keys = [key for key in spec.foreign_keys if name in tables and key[1] in tables]
+        if keys:
+            carried.append(foreign_key_values(tables[name], spec, keys))
+        for column, parent, parent_key in keys:
+            known = tables[parent].select(F.col(parent_key).cast("bigint").alias("key_value"))
+            parents.append(known.select(F.lit(f"{name}.{column}").alias("relation"), "key_value"))
+    union = partial(reduce, DataFrame.unionByName)
+    return union(carried).join(union(parents), ["relation", "key_value"], "left_anti")
 
 
 def cascade_delete(

@@ -63,11 +63,6 @@ def customer_recency(orders: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def rfm_with_profile(rfm_rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """RFM rows with the customer's profile columns (inner join: registered customers only)."""
-    return rfm_rows.join(customers.select("customer_id", "sign_up_date", "age", "region", "acquisition_channel"), "customer_id")
-
-
 def default_as_of(orders: DataFrame) -> Column:
     """The latest order time of all orders plus one day, as a scalar-subquery column.
 

@@ -26,33 +26,6 @@ from basketry.operators.lines import order_sums
 from basketry.schema import AMOUNT
 
 
-def order_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders joined to their lines (inner): orders without lines and orphan lines drop out."""
-    return orders.join(lines, "order_id")
-
-
-def product_lines(lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with their product's catalogue columns; inner for rankings, left for profiling."""
-    return lines.join(broadcast_if_small(products), "product_id", how)
-
-
-def customer_lines(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Customers, their orders and those orders' lines, all inner joins."""
-    return order_lines(orders, lines).join(customers, "customer_id")
-
-
-def orders_with_spend(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every order with its net spend; an order without lines keeps spend 0."""
-    return orders.join(order_sums(lines).select("order_id", "net"), "order_id", "left").withColumn(
-        "order_spend", to_amount(F.coalesce("net", F.lit(0)))
-    ).drop("net")
-
-
-def top_k(df: DataFrame, order: list, k: int) -> DataFrame:
-    """The first k rows under a multi-key order (a distributed top-k, no full sort)."""
-    return df.orderBy(*order).limit(k)
-
-
 def orders_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders that have at least one line, with their line sums (inner join on order_id)."""
     return orders.join(order_sums(lines), "order_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.operators import baskets, intervals, lines, sales
+from basketry.operators import baskets, intervals, lines, promotions, sales
 from basketry.sources.tables import ShopTables
 
 
@@ -112,3 +112,15 @@ def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 def basket_pairs_lift(spark: SparkSession, source_dir: str, min_orders: int = 2) -> DataFrame:
     """Products bought together in ``min_orders`` orders or more, with support and lift."""
     return baskets.basket_pairs_lift(ShopTables(spark, source_dir).raw("fact_order_items"), min_orders)
+
+
+def second_order_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of new buyers still waiting to order again, per acquisition channel and day."""
+    t = ShopTables(spark, source_dir)
+    return intervals.second_order_curve(t.customers(), t.orders())
+
+
+def promotion_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each promotion code changes an order's value, against like orders without a code."""
+    t = ShopTables(spark, source_dir)
+    return promotions.promotion_effect(t.customers(), t.orders(), t.lines())

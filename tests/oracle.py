@@ -9,7 +9,10 @@ from pathlib import Path
 
 import duckdb
 
-SHOP_TABLES = ("dim_promotions", "dim_products", "dim_customers", "fact_orders", "fact_order_items", "ab_test_data")
+SHOP_TABLES = (
+    "dim_promotions", "dim_products", "dim_customers", "fact_orders", "fact_order_items", "ab_test_data",
+    "checkout_events", "order_feed", "line_feed",
+)
 
 
 def duckdb_rows(sql: str, source_dir: str):
