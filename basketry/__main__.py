@@ -13,10 +13,21 @@ import argparse
 import logging
 from inspect import signature
 
-from basketry.plans import approx, evaluation, experiments, forecast, quality, sales, segments, streams, warehouse
+from basketry.plans import (
+    approx,
+    evaluation,
+    experiments,
+    forecast,
+    quality,
+    recommendations,
+    sales,
+    segments,
+    streams,
+    warehouse,
+)
 from basketry.session import build_session
 
-MODULES = (sales, quality, experiments, approx, segments, forecast, evaluation, warehouse, streams)
+MODULES = (sales, quality, experiments, approx, segments, forecast, evaluation, recommendations, warehouse, streams)
 
 
 def jobs() -> dict:

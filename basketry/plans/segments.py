@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketry.config import stable_token, work_dir
 from basketry.functions.expressions import timestamp_ntz_literal
-from basketry.operators import rfm
+from basketry.operators import history, rfm
 from basketry.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
@@ -79,6 +79,26 @@ def segment_migration(spark: SparkSession, source_dir: str, earlier: datetime, l
     return rfm.segment_migration(before, after)
 
 
+def record_segment_history(spark: SparkSession, source_dir: str, history_dir: str, runs: dict[datetime, DataFrame]) -> DataFrame:
+    """Add segmentation runs, by the time each was made as of, to a history and credit orders to its periods.
+
+    Returns and stores, as ``<history_dir>/credited``, each customer's periods with their orders
+    and net sales. A later call adds later runs; periods that are closed stay as they are.
+    """
+    for at in sorted(runs):
+        history.add_run(spark, history_dir, runs[at], at)
+    t = ShopTables(spark, source_dir)
+    credited = history.credit_orders(history.read_periods(spark, history_dir), t.orders(), t.lines())
+    credited.write.mode("overwrite").parquet(f"{history_dir}/credited")
+    return spark.read.parquet(f"{history_dir}/credited")
+
+
+def customer_segment_history(spark: SparkSession, source_dir: str, history_dir: str, times: list[datetime]) -> DataFrame:
+    """Segment customers as of each of the given times and keep the history of their segments."""
+    runs = {at: customer_segmentation(spark, source_dir, as_of=at) for at in times}
+    return record_segment_history(spark, source_dir, history_dir, runs)
+
+
 def default_output(spark: SparkSession, name: str) -> str:
     """Location of an output table below the shared folder, which all executors can read."""
     return work_dir(spark, "tables", name)

@@ -26,3 +26,9 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes of all files below a path."""
     files, place = _file_system(spark, path)
     return files.getContentSummary(place).getLength()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    files, place = _file_system(spark, path)
+    return [child.getPath().getName() for child in files.listStatus(place)] if files.exists(place) else []
