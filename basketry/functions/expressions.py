@@ -87,6 +87,17 @@ def elapsed_seconds(start: str | Column, end: str | Column) -> Column:
     return days * F.lit(SECONDS_PER_DAY) + (_second_of_day(end) - _second_of_day(start)).cast("bigint")
 
 
+def clock_moment(ts: str | Column) -> Column:
+    """A time without a zone as a moment in UTC, to whole seconds: streams keep watermarks for moments only."""
+    return F.timestamp_seconds(elapsed_seconds(F.lit("1970-01-01").cast("timestamp_ntz"), ts))
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Start of the clock hour of a time without a zone."""
+    ts = _col(ts)
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.extract(F.lit("SECOND"), ts))
+
+
 def timestamp_ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal from a datetime, date or text, independent of any time zone."""
     import datetime as dt

@@ -127,6 +127,38 @@ EXPERIMENT = TableSpec(
     key=("user_id",),
 )
 
+# Live logs, which streaming jobs follow. Each row has the time it happened and the time it arrived.
+CHECKOUT_EVENTS = TableSpec(
+    "checkout_events",
+    (
+        ColumnSpec("event_id", T.LongType()),
+        ColumnSpec("user_id", T.LongType()),
+        ColumnSpec("group", T.StringType()),
+        ColumnSpec("event_type", T.StringType()),
+        ColumnSpec("amount", MONEY),
+        ColumnSpec("event_time", T.TimestampNTZType()),
+        ColumnSpec("received_at", T.TimestampNTZType()),
+    ),
+    key=("event_id",),
+)
+
+ORDER_FEED = TableSpec(
+    "order_feed",
+    (
+        ColumnSpec("order_id", T.LongType()),
+        ColumnSpec("customer_id", T.LongType()),
+        ColumnSpec("order_time", T.TimestampNTZType()),
+        ColumnSpec("received_at", T.TimestampNTZType()),
+    ),
+    key=("order_id",),
+)
+
+LINE_FEED = TableSpec(
+    "line_feed",
+    (*ORDER_ITEMS.columns, ColumnSpec("line_time", T.TimestampNTZType()), ColumnSpec("received_at", T.TimestampNTZType())),
+    key=("order_item_id",),
+)
+
 # Columns the warehouse adds to customers for model outputs.
 CUSTOMER_MODEL_COLUMNS = (
     ColumnSpec("clv_predicted", MONEY),

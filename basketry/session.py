@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 from basketry.sources.paths import total_bytes
 
 MB = 1024 * 1024
-UNKNOWN_SIZE_PARTITIONS = 2000
+UNKNOWN_SIZE_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PARTITIONS = 2000
 PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -46,6 +47,8 @@ def recommended_conf(
         PARTITIONS: str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.session.timeZone": "UTC",
+        # Streams keep the state of their keys on disk, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
         "spark.sql.parquet.filterPushdown": "true",
     }
 
