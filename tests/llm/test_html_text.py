@@ -60,3 +60,27 @@ def test_broken_markup_takes_little_time():
     for source in ("<" * 100_000, "<a " + "'" * 100_001, '<p title="' * 10_000):
         main_text(source)
     assert time.process_time() - began < 20
+
+
+def test_links_without_an_end_take_no_text_with_them():
+    for opened in ("<a href=x>", "<p><a href=x>", "<a name=top>", "<a href=x>Up</a><a href=y>"):
+        text = main_text(f"<body><article>{opened}{BODY}{BODY}</article><footer><a href=z>Imprint</a></footer></body>")
+        assert text.removeprefix("Up ") == f"{TEXT} {TEXT}"
+
+
+def test_a_linked_sentence_stays_and_a_list_of_links_goes():
+    sentence = "<div><p><a href=x>Read the whole report, which has more.</a></p></div>"
+    cards = "<div><a href=x><div>Another page</div></a><a href=y><div>One more page</div></a></div>"
+    assert main_text(f"<article>{BODY}{sentence}{cards}</article>") == f"{TEXT} Read the whole report, which has more."
+
+
+def test_formulas_are_text_and_comment_lists_are_not():
+    formula = "<p>Let <math><mi>x</mi><annotation>\\x</annotation></math> be 1.</p>"
+    comments = "<ol class=commentlist><li>Nice, very nice.</li></ol><div id=comment-respond>Reply</div>"
+    assert main_text(f"<article>{BODY}{formula}{comments}</article>") == f"{TEXT} Let x be 1."
+
+
+def test_long_tags_and_deep_menus_are_recognised():
+    attributes = " ".join(f'data-{k}="a > b"' for k in range(1000))
+    menu = "<div>" * 900 + "<nav>Menu, with words</nav>" + "</div>" * 900
+    assert main_text(f"<body>{menu}<article><p {attributes}>Kept, of course.</p>{BODY}</article>") == f"Kept, of course. {TEXT}"
