@@ -96,7 +96,6 @@ class Block:
     at: Element
     n_link_chars: int
     n_doubtful: int
-    n_links: int
 
 
 def is_left_out(tag: str, attrs: str) -> bool:
@@ -159,7 +158,7 @@ class Page:
 
     def _begin_block(self) -> None:
         self.parts: list[str] = []
-        self.n_link_chars = self.n_doubtful = self.n_links = 0
+        self.n_link_chars = self.n_doubtful = 0
         self.link_is_older = self.in_link
 
     def _text(self, text: str) -> None:
@@ -173,7 +172,7 @@ class Page:
     def _close_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            self.blocks.append(Block(text, self.at, self.n_link_chars, self.n_doubtful, self.n_links))
+            self.blocks.append(Block(text, self.at, self.n_link_chars, self.n_doubtful))
             if self.n_doubtful:
                 self.doubtful.append(self.blocks[-1])
         self._begin_block()
@@ -185,7 +184,7 @@ class Page:
             self.n_link_chars += self.n_doubtful
         self.doubtful, self.n_doubtful, self.link_is_older = [], 0, False
         self.in_link = not is_end and "href" in attrs.lower()
-        self.n_links += self.in_link
+        self.at.n_links += self.in_link
 
     def _tag(self, tag: str, is_end: bool, attrs: str) -> None:
         if tag == "a":
@@ -214,7 +213,6 @@ class Page:
             block.n_link_chars = min(block.n_link_chars, len(text))
             at.n_chars += len(text)
             at.n_link_chars += block.n_link_chars
-            at.n_links += block.n_links
             points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
             for k, element in enumerate(islice((e for e in at.around() if e.tag not in PARAGRAPHS), POINTS_REACH)):
                 element.score += points / (1, 2)[k] if k < 2 else points / (3 * k)
