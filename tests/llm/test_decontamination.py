@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from basketry.llm import decontamination
-from basketry.llm.decontamination import find_benchmark_passages
+from basketry.llm import decontamination, queries
+from basketry.llm.decontamination import Passages, find_benchmark_passages
 
 
 def words_of(text):
@@ -61,11 +63,44 @@ def test_same_as_searching_every_window(spark):
     check(spark, *made_up_tables(1))
 
 
-def test_several_automata(spark, monkeypatch):
+@pytest.mark.parametrize("texts_at_once", [1, 1 << 20])
+def test_several_automata(spark, monkeypatch, texts_at_once):
     monkeypatch.setattr(decontamination, "AUTOMATON_BYTES", 300)
+    monkeypatch.setattr(decontamination, "TEXTS_AT_ONCE", texts_at_once)
     check(spark, *made_up_tables(2))
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 7])
+def test_other_windows(window):
+    docs, items = made_up_tables(4)
+    items = [(str(k), text) for k, text in items if k is not None and text]
+    passages = Passages(items, window)
+    for _, text in docs:
+        n_words, runs, found = passages.scan((text or "").encode())
+        hit = {k for first, last in runs for k in range(first, last + 1)}
+        assert (n_words, hit, sorted(found)) == searched(text, items, window)
+
+
+def test_an_automaton_is_not_much_larger_than_its_items():
+    pick = random.Random(5)
+    words = ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(2, 10))) for _ in range(60_000)]
+    items = [(str(k), " ".join(words[k : k + 100])) for k in range(0, len(words), 100)]
+    size = sum(len(text) for _, text in items)
+    assert Passages(items, 10).automaton.get_stats()["total_size"] < 60 * size
+
+
+def test_documents_with_a_digest_of_their_items(spark, tmp_path):
+    docs, items = made_up_tables(6)
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = []
+    for doc_id, text in docs:
+        n_words, hit, found = searched(text, [i for i in items if i[0] is not None])
+        digest = hashlib.sha256(",".join(found).encode()).hexdigest()
+        expected.append((doc_id, n_words, len(hit), len(found), digest, bool(hit)))
+    assert sorted(map(tuple, queries.benchmark_leaks(spark, str(tmp_path)).collect())) == sorted(expected)
+
+
 def test_empty_tables(spark):
     docs, items = made_up_tables(3)
     check(spark, docs, [(1, None)])
