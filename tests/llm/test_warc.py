@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
+from basketry.llm import queries
 from basketry.llm.warc import parse_records, read_warc, write_warc
 
 PAGES = [
@@ -54,3 +55,45 @@ def test_small_payloads_stay_and_empty_table(spark, tmp_path):
     assert [(r.page_id, r.refers_to) for r in rows] == [(8, 9)]
     write_warc(table(spark).limit(0), f"{tmp_path}/none")
     assert read_warc(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    rows = [(None, "http://a/1", "shared"), (3, "http://a/3", "shared"), (None, "http://a/5", "own"), (None, "http://a/6", "own")]
+    write_warc(table(spark, rows), f"{tmp_path}/out")
+    got = [(r.page_id, r.url, r.record_type, r.refers_to) for r in read_warc(spark, f"{tmp_path}/out").collect()]
+    assert sorted(got, key=lambda row: row[1]) == [
+        (None, "http://a/1", "revisit", 3), (3, "http://a/3", "response", None),
+        (None, "http://a/5", "response", None), (None, "http://a/6", "response", None),
+    ]
+
+
+def test_archives_of_other_tools(spark, tmp_path):
+    """Records as crawlers write them, each compressed by itself; names and texts are made up."""
+    body = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>caf\xe9</p>\r\n"
+    records = [
+        ("warcinfo", "", b"software: a crawler\r\n"), ("request", "", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("response", "WARC-Target-URI: http://a/\r\n", body), ("metadata", "", b""),
+        ("response", "WARC-Target-URI: http://b/\r\n", body),
+    ]
+    with open(tmp_path / "crawl.warc.gz", "wb") as file:
+        for number, (kind, more, block) in enumerate(records):
+            head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{number}>\r\n{more}Content-Length: {len(block)}\r\n\r\n"
+            file.write(gzip.compress(head.encode() + block + b"\r\n\r\n"))
+    payload = b"<p>caf\xe9</p>\r\n"
+    digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    rows = read_warc(spark, str(tmp_path)).collect()
+    assert [(r.page_id, r.url, r.payload_bytes, r.payload_digest, bytes(r.payload)) for r in rows] == [
+        (None, url, len(payload), digest, payload) for url in ("http://a/", "http://b/")
+    ]
+
+
+def test_archived_pages_match_their_payloads(spark, tmp_path):
+    spark.createDataFrame(PAGES, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in PAGES:
+        payload = (html or "").encode()
+        keeper = max(i for i, _, other in PAGES if (other or "") == (html or ""))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        is_kept = keeper == page_id
+        expected.append((page_id, len(payload), digest, "response" if is_kept else "revisit", None if is_kept else keeper))
+    assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == sorted(expected)
