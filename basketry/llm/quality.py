@@ -3,8 +3,8 @@
 Filters of ``WIDTH`` bytes slide over the text. Chunks of 512 bytes, each half covered by
 the next, take the strongest response of every filter, so the whole text counts, however
 long it is. A hidden layer reads each chunk, its mean over the chunks gives one
-probability. The network is plain numpy: it is fitted on the Spark driver from a bounded
-sample of chunks and applied in Arrow batches.
+probability. The network is plain numpy: it is fitted on the Spark driver from the whole
+texts of a bounded number of examples, and applied in Arrow batches.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ FILTERS = 32
 HIDDEN = 24
 HALF = 256
 SLICE_BYTES = 1 << 18
-SAMPLE_CHUNKS = 6
+BATCH_TEXTS = 48
 
 
 @dataclass
@@ -75,6 +75,33 @@ class ByteNetwork:
         sizes[-1] = len(text) - HALF * (len(chunks) - 1)
         return float(_sigmoid(self.read(chunks, sizes)[1].mean(axis=0) @ self.output + self.output_bias[0]))
 
+    def strongest(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For training: the bytes of all texts, and per chunk its strongest responses, their places, size and text."""
+        lengths = np.array([len(text) for text in texts])
+        room = -(-(lengths + WIDTH) // HALF)
+        first = np.cumsum(room) - room
+        data = np.zeros(room.sum() * HALF + WIDTH - 1, np.uint8)
+        for text, at in zip(texts, first * HALF, strict=True):
+            data[at : at + len(text)] = np.frombuffer(text, dtype=np.uint8)
+        last = np.repeat(first * HALF + lengths, room)
+        tops, places = [], []
+        for begin in range(0, len(data) - WIDTH + 1, SLICE_BYTES):
+            reach = self.responses(data[begin : begin + SLICE_BYTES + WIDTH - 1]).reshape(-1, HALF, FILTERS)
+            place = begin + np.arange(len(reach) * HALF).reshape(-1, HALF)
+            reach[place > last[begin // HALF :][: len(reach), None]] = -np.inf
+            best = reach.argmax(axis=1)
+            tops.append(np.take_along_axis(reach, best[:, None, :], axis=1)[:, 0])
+            places.append(best + place[:, :1])
+        top, place = np.concatenate(tops), np.concatenate(places)
+
+        n_chunks = np.maximum(-(-(lengths + 1) // HALF) - 1, 1)
+        text_of = np.repeat(np.arange(len(texts)), n_chunks)
+        number = np.arange(n_chunks.sum()) - np.repeat(np.cumsum(n_chunks) - n_chunks, n_chunks)
+        left = first[text_of] + number
+        right = left + (lengths[text_of] >= HALF)
+        sizes = np.where(number == n_chunks[text_of] - 1, lengths[text_of] - HALF * number, 2 * HALF)
+        return data, np.maximum(top[left], top[right]), np.where(top[left] >= top[right], place[left], place[right]), sizes, text_of
+
     def read(self, chunks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Inputs and outputs of the hidden layer; how much text a chunk has is one of its inputs."""
         inputs = np.column_stack((chunks, np.log1p(sizes).astype(np.float32) / 3))
@@ -85,44 +112,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, 1):
-        rows = []
-        for text in piece.column(1).cast(pa.binary()).to_pylist():
-            text = text or b""
-            starts = np.unique(np.linspace(0, max(0, len(text) - 2 * HALF), SAMPLE_CHUNKS).astype(int))
-            rows.append([text[k : k + 2 * HALF] for k in starts])
-        yield pa.RecordBatch.from_arrays([piece.column(0), pa.array(rows, pa.list_(pa.binary()))], ["label", "chunks"])
-
-
-def fit_quality(labelled: DataFrame, steps: int = 1500, seed: int = 7) -> ByteNetwork:
+def fit_quality(labelled: DataFrame, steps: int = 700, seed: int = 7) -> ByteNetwork:
     """Fit the network to rows (text, label 0 or 1) by gradient descent (Adam).
 
-    The caller bounds the number of rows. Of each text at most ``SAMPLE_CHUNKS`` chunks,
-    spread over its whole length, come to the Spark driver: 3 KB a row. Rows without
-    a label are left out. Without any row every text scores about 0.5.
+    The caller bounds the number of rows, whose whole texts come to the Spark driver. Rows
+    without a label are left out. Without any row every text scores about 0.5.
     """
     rows = labelled.where("label is not null").select(F.col("label").cast("int"), F.col("text").cast("string"))
-    cut = rows.mapInArrow(_cut_chunks, "label int, chunks array<binary>")
-    sample = sorted((r.label, [bytes(c) for c in r.chunks]) for r in cut.collect())
+    sample = sorted((row.label, (row.text or "").encode()) for row in rows.collect())
     net, pick = ByteNetwork.random(seed), np.random.default_rng(seed)
     names = [f.name for f in fields(net)]
     first, second = ({n: np.zeros_like(getattr(net, n)) for n in names} for _ in range(2))
-    room = 2 * HALF + WIDTH
     for step in range(1, steps + 1 if sample else 1):
-        chosen = [sample[k] for k in pick.integers(0, len(sample), 48)]
+        chosen = [sample[k] for k in pick.integers(0, len(sample), BATCH_TEXTS)]
         labels = np.array([label for label, _ in chosen], dtype=np.float32)
-        chunks = [c for _, cs in chosen for c in cs]
-        counts = np.array([len(cs) for _, cs in chosen])
-        sizes = np.array([len(c) for c in chunks])
-        data = np.frombuffer(b"".join(c.ljust(room, b"\0") for c in chunks), dtype=np.uint8)
-        reach = net.responses(np.append(data, np.zeros(WIDTH - 1, np.uint8))).reshape(len(chunks), room, FILTERS)
-        reach[np.arange(room)[None, :] >= np.maximum(sizes, 1)[:, None]] = -np.inf
-        where = reach.argmax(axis=1)
-        pooled = np.take_along_axis(reach, where[:, None, :], axis=1)[:, 0]
+        data, pooled, spots, sizes, text_of = net.strongest([text for _, text in chosen])
         inputs, hidden = net.read(pooled, sizes)
-        starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-        mean = np.add.reduceat(hidden, starts) / counts[:, None]
+        counts = np.bincount(text_of)
+        mean = np.add.reduceat(hidden, np.cumsum(counts) - counts) / counts[:, None]
         error = (_sigmoid(mean @ net.output + net.output_bias[0]) - labels) / len(chosen)
         back = np.repeat(error / counts, counts)[:, None] * net.output * (hidden > 0)
         to_pooled = (back @ net.hidden.T)[:, :FILTERS]
@@ -133,9 +140,8 @@ def fit_quality(labelled: DataFrame, steps: int = 1500, seed: int = 7) -> ByteNe
             "output": mean.T @ error,
             "output_bias": error.sum(keepdims=True),
         }
-        spots = where + np.arange(len(chunks))[:, None] * room
         for at in range(WIDTH):
-            after = data[np.minimum(spots + at, len(data) - 1)]
+            after = data[spots + at]
             np.add.at(slopes["filters"][at], (after, np.arange(FILTERS)[None, :]), to_pooled)
         # The step width falls to nothing, so the last steps settle instead of jumping about.
         rate = 0.01 * (1 - (step - 1) / steps) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
