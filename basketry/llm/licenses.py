@@ -35,18 +35,33 @@ def gnu_notices(kind: str, version: str) -> tuple[str, str]:
     )
 
 
-def cc_notices(short: str, long: str) -> tuple[str, str]:
-    """The short and the long notice of a Creative Commons license."""
-    return (
-        f"Licensed under CC {short} 4.0.",
-        f"This work is licensed under a Creative Commons {long} 4.0 International License.",
-    )
+#: Creative Commons licenses: the parts of their short names, and of their long ones.
+CC_KINDS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def cc_notices(version: str, region: str) -> dict[str, tuple[str, str]]:
+    """The short and the long notice of each Creative Commons license of a version."""
+    return {
+        f"CC-{short}-{version}": (
+            f"Licensed under CC {short} {version}.",
+            f"This work is licensed under a Creative Commons {long} {version} {region} License.",
+        )
+        for short, long in CC_KINDS.items()
+    }
 
 
 #: Notices of common licenses: a name, and texts that state it.
-TEMPLATES: dict[str, tuple[str, ...]] = {
+NOTICES: dict[str, tuple[str, ...]] = {
     "MIT": (
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
         " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of"
@@ -70,12 +85,9 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "LGPL-2.1": gnu_notices("Lesser General Public", "2.1"),
     "LGPL-3.0": gnu_notices("Lesser General Public", "3"),
     "AGPL-3.0": gnu_notices("Affero General Public", "3"),
-    "CC-BY-4.0": cc_notices("BY", "Attribution"),
-    "CC-BY-SA-4.0": cc_notices("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-ND-4.0": cc_notices("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-NC-4.0": cc_notices("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-SA-4.0": cc_notices("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-NC-ND-4.0": cc_notices("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    **cc_notices("4.0", "International"),
+    **cc_notices("3.0", "Unported"),
+    "CC0-1.0": ("CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal"),
     "BSD-2-Clause": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met: Redistributions of source code must retain the above copyright notice,"
@@ -96,9 +108,12 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
         " hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
-    RESERVED: ("All rights reserved.",),
 }
 
+#: All texts to look for. Source files often name a license by its identifier alone.
+TEMPLATES = {name: (*texts, f"SPDX-License-Identifier: {name}") for name, texts in NOTICES.items()}
+TEMPLATES[RESERVED] = ("All rights reserved.",)
+
 #: Words that tell licenses with similar notices apart.
 TELLING = frozenset(
     b"0 1 2 3 4 5 apache mozilla eclipse gnu lesser library affero cc creative nc noncommercial sa sharealike nd"

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_ROWS = 50_000
-SOURCE_BITS = 64
-CLUSTER_BITS = 64
+#: Bits for sources, and as many for clusters. A bin holds no more texts than that.
+LEAST_BITS, MOST_BITS = 64, 1024
+INDEXED_BITS = 2 * LEAST_BITS
 
 
 class OpenBins:
@@ -29,17 +30,22 @@ class OpenBins:
     A bin's bitmap has a bit for each source and each cluster in it (hashed, so that two
     may share a bit: then they count as in conflict). For every bit, an integer marks the
     residuals at which some bin lacks it; its lowest mark from a length upwards is the
-    successor to look at.
+    successor to look at. With more than ``INDEXED_BITS`` conflicts are rare, and keeping
+    marks for each bit costs more than it saves: then one integer marks all residuals in use.
     """
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, bits: int):
         self.by_residual: list[dict[int, list[int]]] = [{} for _ in range(capacity + 1)]
-        self.lacking = np.zeros((capacity + 1, SOURCE_BITS + CLUSTER_BITS), dtype=np.int32)
-        self.marks = [0] * (SOURCE_BITS + CLUSTER_BITS)
+        self.lacking = np.zeros((capacity + 1, bits), dtype=np.int32) if bits <= INDEXED_BITS else None
+        self.marks = [0] * bits
+        self.in_use = 0
 
     def _count(self, residual: int, bitmap: int, change: int) -> None:
+        if self.lacking is None:
+            self.in_use = self.in_use & ~(1 << residual) | bool(self.by_residual[residual]) << residual
+            return
         row = self.lacking[residual]
-        packed = np.frombuffer(bitmap.to_bytes((SOURCE_BITS + CLUSTER_BITS) // 8, "little"), dtype=np.uint8)
+        packed = np.frombuffer(bitmap.to_bytes(len(row) // 8, "little"), dtype=np.uint8)
         lacks = np.unpackbits(packed, bitorder="little") == 0
         row[lacks] += change
         for bit in np.flatnonzero(lacks & (row == (change > 0))).tolist():
@@ -53,7 +59,7 @@ class OpenBins:
     def take(self, length: int, source_bit: int, cluster_bit: int) -> tuple[int, int, int] | None:
         """Remove and return the tightest compatible bin (id, residual, bitmap) with room for ``length``."""
         wanted = 1 << source_bit | 1 << cluster_bit
-        left = (self.marks[source_bit] & self.marks[cluster_bit]) >> length
+        left = (self.in_use if self.lacking is None else self.marks[source_bit] & self.marks[cluster_bit]) >> length
         residual = length
         while left:
             skip = (left & -left).bit_length() - 1
@@ -73,10 +79,16 @@ class OpenBins:
 
 
 def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capacity: int) -> list[tuple[int, int]]:
-    """For texts in the order given: bin and start of each within its bin. No length exceeds ``capacity``."""
-    bins, placed, n = OpenBins(capacity), [], 0
+    """For texts in the order given: bin and start of each within its bin. No length exceeds ``capacity``.
+
+    The more texts fit in a bin, the more bits tell their sources and clusters apart.
+    """
+    bits, wanted = LEAST_BITS, 4 * capacity * len(lengths) // max(1, sum(lengths))
+    while bits < min(wanted, MOST_BITS):
+        bits *= 2
+    bins, placed, n = OpenBins(capacity, 2 * bits), [], 0
     for length, source, cluster in zip(lengths, sources, clusters, strict=True):
-        source_bit, cluster_bit = source % SOURCE_BITS, SOURCE_BITS + cluster % CLUSTER_BITS
+        source_bit, cluster_bit = source % bits, bits + cluster % bits
         found = bins.take(length, source_bit, cluster_bit)
         bin_id, residual, bitmap = found or (n, capacity, 0)
         n += found is None
@@ -132,7 +144,7 @@ def pack_texts(
     measured = docs.select(
         F.col(id_column).alias("id"),
         size.cast("long").alias("size"),
-        F.pmod(F.xxhash64(F.coalesce(F.col(source_column).cast("string"), F.lit(""))), F.lit(SOURCE_BITS)).alias("source"),
+        F.shiftrightunsigned(F.xxhash64(F.coalesce(F.col(source_column).cast("string"), F.lit(""))), 1).alias("source"),
         F.shiftrightunsigned(cluster, 1).alias("cluster"),
     )
     cut = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(capacity).cast("long"))

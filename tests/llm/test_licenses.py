@@ -73,3 +73,10 @@ def test_longest_increasing_subsequence():
     pairs = list(enumerate([5, 1, 4, 2, 3, 9, 0, 7, 8]))
     assert [s for _, s in increasing(pairs)] == [1, 2, 3, 7, 8]
     assert increasing([]) == []
+
+
+def test_common_short_notices():
+    assert found("Licensed under the MIT License.") == found("// SPDX-License-Identifier: MIT") == ["MIT"]
+    assert found("# SPDX-License-Identifier: GPL-2.0-or-later") == ["GPL-2.0"]
+    assert found("This work is licensed under CC BY-SA 3.0.") == ["CC-BY-SA-3.0"]
+    assert found("CC0 1.0 Universal") == ["CC0-1.0"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from basketry.llm.packing import CLUSTER_BITS, SOURCE_BITS, best_fit, pack_texts
+from basketry.llm.packing import LEAST_BITS, best_fit, pack_texts
 from basketry.llm.queries import packed_sequences
 
 
@@ -42,7 +42,7 @@ def test_tightest_compatible_bin():
     for (length, source, cluster), (bin_id, start) in zip(rows, got, strict=True):
         fits = [
             b[0] for b in bins
-            if b[0] >= length and source % SOURCE_BITS not in b[1] and cluster % CLUSTER_BITS not in b[2]
+            if b[0] >= length and source % LEAST_BITS not in b[1] and cluster % LEAST_BITS not in b[2]
         ]
         if fits:
             assert bins[bin_id][0] == min(fits)
@@ -80,3 +80,10 @@ def test_near_copies_of_several_sources_lie_in_different_sequences(spark, tmp_pa
     assert all(len(set(families)) == len(families) for families in held.values())
     bin_of = {r.doc_id: r.bin_id for r in placed}
     assert bin_of[200] != bin_of[201]
+
+
+def test_many_short_texts_of_different_sources_fill_their_bins(spark):
+    rows = [(k, f"{k:040d}", f"source {k}") for k in range(6000)]
+    placed = pack_texts(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert placed.select("bin_id").distinct().count() <= 32
+    assert placed.count() == placed.select("bin_id", "position").distinct().count() == 6000
