@@ -23,7 +23,7 @@ def test_parts_of_large_baskets_give_each_pair_once(spark, monkeypatch):
 
 def test_a_large_basket_is_spread_over_tasks(spark):
     size = 20 * baskets.PART_PRODUCTS
-    basket = spark.range(size).select(F.lit(1).alias("order_id"), F.col("id").alias("product_id"), F.lit(size).alias("size"))
+    basket = spark.range(size).selectExpr("id - id order_id", "id product_id", f"{size} size")
     pairs = baskets._pairs_across_parts(basket).groupBy(F.spark_partition_id().alias("task")).count()
     counts = [row["count"] for row in pairs.collect()]
     assert sum(counts) == size * (size - 1) // 2 and max(counts) < sum(counts) / 4
