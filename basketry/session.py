@@ -15,9 +15,9 @@ from pyspark.sql import SparkSession
 from basketry.sources.paths import total_bytes
 
 MB = 1024 * 1024
-UNKNOWN_SIZE_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PARTITIONS = 2000
+UNKNOWN_SIZE_PARTITIONS = 2000
 PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def recommended_conf(

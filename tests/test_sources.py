@@ -106,7 +106,7 @@ def test_constraint_reports_find_planted_faults(spark):
                                           (12, dt.date(2025, 1, 1), 30, None, "Search")])
     dups = {r["key_value"]: (r["occurrences"], r["distinct_rows"]) for r in quality.duplicate_keys(orders, "fact_orders", "order_id").collect()}
     assert dups == {1: (2, 1), 2: (2, 2)}
-    orphans = [tuple(r) for r in quality.orphan_rows(orders, "customer_id", customers, "customer_id", "fact_orders.customer_id").collect()]
+    orphans = [tuple(r) for r in quality.orphan_report({"fact_orders": orders, "dim_customers": customers}, SPECS).collect()]
     assert orphans == [("fact_orders.customer_id", 99, 1)]
     counts = {r["column_name"]: (r["null_count"], r["too_long"]) for r in quality.column_violations(customers, "dim_customers", SPECS["dim_customers"]).collect()}
     assert counts["age"] == (1, 0) and counts["region"] == (1, 1)
