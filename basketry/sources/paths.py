@@ -32,3 +32,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the files and folders in a folder; none if there is no such folder."""
     files, place = _file_system(spark, path)
     return [child.getPath().getName() for child in files.listStatus(place)] if files.exists(place) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with all it holds. Only for folders that the calling job made itself in the same run."""
+    files, place = _file_system(spark, path)
+    files.delete(place, True)

@@ -6,6 +6,10 @@ commits finished task files, so rerunning a load that stopped partway (some
 tables replaced, one half written, others from an earlier load) ends exactly
 as one clean load: nothing partial or stale survives.  Tables are also
 registered in a database of the session catalog for SQL.
+
+The fact tables are stored in ranges of their ids, one folder ``id_range=<n>``
+for ``IDS_PER_RANGE`` ids.  Ids are handed out in ascending order, so a delivery
+of recent rows reads and rewrites the latest ranges and leaves older files alone.
 """
 
 from __future__ import annotations
@@ -16,12 +20,27 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.schema import CUSTOMER_MODEL_COLUMNS, CUSTOMERS, SPECS, STAR_SCHEMA, TableSpec, conform, declared_ddl
-from basketry.sources.paths import path_exists
+from basketry.schema import (
+    CUSTOMER_MODEL_COLUMNS,
+    CUSTOMERS,
+    ORDER_ITEMS,
+    ORDERS,
+    SPECS,
+    STAR_SCHEMA,
+    TableSpec,
+    conform,
+    declared_ddl,
+)
+from basketry.sources.paths import path_exists, remove_folder
 from basketry.sources.tables import ShopTables
 
 log = logging.getLogger(__name__)
 
+ID_RANGE = "id_range"
+#: A range of order lines takes a few gigabytes.
+IDS_PER_RANGE = 1 << 27
+LISTED_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
 
 def table_path(warehouse_dir: str, name: str) -> str:
     return f"{warehouse_dir.rstrip('/')}/{name}"
@@ -38,6 +57,13 @@ def create_star_schema(spark: SparkSession, database: str, warehouse_dir: str) -
         )
 
 
+def with_id_range(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows of a fact table with the range their id lies in; other tables as they are."""
+    if spec.name not in (ORDERS.name, ORDER_ITEMS.name):
+        return df
+    return df.withColumn(ID_RANGE, F.floor(F.col(spec.key[0]) / IDS_PER_RANGE))
+
+
 def prepare_table(raw: DataFrame, spec: TableSpec, enriched: DataFrame | None = None) -> DataFrame:
     """Declared columns and types, declared defaults filled, identical repeated rows stored once.
 
@@ -54,12 +80,16 @@ def prepare_table(raw: DataFrame, spec: TableSpec, enriched: DataFrame | None =
             if c.name not in table.columns:
                 table = table.withColumn(c.name, F.lit(None).cast(c.dtype))
         table = table.select(*spec.column_names, *[c.name for c in CUSTOMER_MODEL_COLUMNS])
-    return table
+    return with_id_range(table, spec)
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a warehouse table's rows and schema."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, path: str, only_ranges: bool = False) -> None:
+    """Replace a warehouse table's rows and schema, or with ``only_ranges`` just the id ranges in ``df``."""
+    if ID_RANGE not in df.columns:
+        df.write.mode("overwrite").parquet(path)
+        return
+    writer = df.hint("rebalance", ID_RANGE).write.mode("overwrite").partitionBy(ID_RANGE)
+    writer.option("partitionOverwriteMode", "dynamic" if only_ranges else "static").parquet(path)
 
 
 def reload_table(spark: SparkSession, df: DataFrame, database: str, spec: TableSpec) -> None:
@@ -78,13 +108,22 @@ def reload_table(spark: SparkSession, df: DataFrame, database: str, spec: TableS
 
 
 def register_tables(spark: SparkSession, database: str, warehouse_dir: str, names) -> None:
-    """Register (or refresh) warehouse folders as tables of ``database``."""
+    """Register (or refresh) warehouse folders as tables of ``database``.
+
+    Their id ranges are listed from the folder, not kept in the catalog, so that a
+    range added by a later merge is seen.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
-        spark.sql(
-            f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{table_path(warehouse_dir, name)}'"
-        )
+    before = spark.conf.get(LISTED_PARTITIONS)
+    spark.conf.set(LISTED_PARTITIONS, "false")
+    try:
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{name}`")
+            spark.sql(
+                f"CREATE TABLE `{database}`.`{name}` USING parquet LOCATION '{table_path(warehouse_dir, name)}'"
+            )
+    finally:
+        spark.conf.set(LISTED_PARTITIONS, before)
 
 
 def load_star_schema(
@@ -144,32 +183,66 @@ def merge_rows(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     return both.select(*[value.alias(c) for c, value in zip(before, merged)], change.alias("change"))
 
 
+def _stage_merge(spark: SparkSession, path: str, delivered: DataFrame, spec: TableSpec, staged: str) -> None:
+    """Write the merged rows of a table, of a fact table only those in id ranges that the delivery reaches."""
+    stored, delivered = spark.read.parquet(path), with_id_range(delivered, spec)
+    if ID_RANGE in delivered.columns:
+        if ID_RANGE not in stored.columns:
+            raise ValueError(f"{path} isn't stored in id ranges; load the warehouse again before merging")
+        reached = [row[0] for row in delivered.select(ID_RANGE).distinct().collect()]
+        stored = stored.where(F.col(ID_RANGE).isin(reached))
+    merge_rows(stored, delivered, spec.key[0]).write.mode("overwrite").parquet(staged)
+
+
+def _apply_merge(spark: SparkSession, staged: str, path: str) -> tuple[int, int, int, int]:
+    """Put staged rows into their table where something changed; returns rows before, inserted, updated and after."""
+    merged = spark.read.parquet(staged)
+    in_ranges = ID_RANGE in merged.columns
+    counts = merged.groupBy(F.col(ID_RANGE) if in_ranges else F.lit(0).alias(ID_RANGE)).agg(
+        F.count_if(F.col("change") == "inserted").alias("inserted"),
+        F.count_if(F.col("change") == "updated").alias("updated"),
+        F.count("change").alias("after"),
+    ).collect()
+    changed = [row[ID_RANGE] for row in counts if row.inserted or row.updated]
+    rows = merged.drop("change")
+    if changed:
+        replace_table(rows.where(F.col(ID_RANGE).isin(changed)) if in_ranges else rows, path, only_ranges=True)
+        spark.catalog.refreshByPath(path)
+    inserted, updated, after = (sum(row[c] for row in counts) for c in ("inserted", "updated", "after"))
+    if in_ranges:
+        reached = [row[ID_RANGE] for row in counts]
+        after += spark.read.schema(rows.schema).parquet(path).where(~F.col(ID_RANGE).isin(reached)).count()
+    return after - inserted, inserted, updated, after
+
+
 def merge_delivery(spark: SparkSession, warehouse_dir: str, delivery: dict[str, DataFrame], merge_id: str) -> DataFrame:
     """Merge delivered tables into the warehouse by their keys (``merge_rows``).
 
-    All merged tables are first written below ``_merges/<merge_id>``, and only then replace
-    the warehouse tables. After a stop, run the merge again with its ``merge_id``: finished
-    tables there are used as they are, so the warehouse ends as after one uninterrupted
-    merge. Returns table_name, rows_before, rows_inserted, rows_updated and rows_after.
+    Files change only where rows do: in the id ranges of new or changed facts, and in
+    dimension tables with a new or changed row. All merged rows are first written below
+    ``_merges/<merge_id>``, and only then put into the warehouse tables. After a stop, run
+    the merge again with its ``merge_id``: staged tables are used as they are, so the
+    warehouse ends as after one uninterrupted merge. A finished merge keeps its report and
+    removes the tables it staged; those staged by an earlier, stopped run stay.
+    Returns table_name, rows_before, rows_inserted, rows_updated and rows_after.
     """
-    staged = {name: table_path(warehouse_dir, f"_merges/{merge_id}/{name}") for name in delivery}
+    folder = table_path(warehouse_dir, f"_merges/{merge_id}")
+    report = f"{folder}/report"
+    if path_exists(spark, f"{report}/_SUCCESS"):
+        return spark.read.parquet(report)
+    staged_here = []
     for name, rows in delivery.items():
-        if not path_exists(spark, f"{staged[name]}/_SUCCESS"):
-            stored = spark.read.parquet(table_path(warehouse_dir, name))
-            replace_table(merge_rows(stored, rows, SPECS[name].key[0]), staged[name])
-    for name, path in staged.items():
-        replace_table(spark.read.parquet(path).drop("change"), table_path(warehouse_dir, name))
-        spark.catalog.refreshByPath(table_path(warehouse_dir, name))
-    counts = [
-        spark.read.parquet(path).agg(
-            F.count_if(F.col("change") != "inserted").alias("rows_before"),
-            F.count_if(F.col("change") == "inserted").alias("rows_inserted"),
-            F.count_if(F.col("change") == "updated").alias("rows_updated"),
-            F.count("change").alias("rows_after"),
-        ).select(F.lit(name).alias("table_name"), "*")
-        for name, path in staged.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+        staged = f"{folder}/{name}"
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            if not path_exists(spark, staged):
+                staged_here.append(staged)
+            _stage_merge(spark, table_path(warehouse_dir, name), rows, SPECS[name], staged)
+    counts = [(name, *_apply_merge(spark, f"{folder}/{name}", table_path(warehouse_dir, name))) for name in delivery]
+    columns = "table_name string, rows_before long, rows_inserted long, rows_updated long, rows_after long"
+    spark.createDataFrame(counts, columns).coalesce(1).write.mode("overwrite").parquet(report)
+    for staged in staged_here:
+        remove_folder(spark, staged)
+    return spark.read.parquet(report)
 
 
 def is_loaded(spark: SparkSession, warehouse_dir: str) -> bool:
@@ -178,6 +251,6 @@ def is_loaded(spark: SparkSession, warehouse_dir: str) -> bool:
 
 
 def warehouse_tables(spark: SparkSession, warehouse_dir: str, names=None) -> dict[str, DataFrame]:
-    """The loaded warehouse tables as DataFrames."""
+    """The loaded warehouse tables as DataFrames, without the ranges they are stored in."""
     names = names or [s.name for s in STAR_SCHEMA]
-    return {n: spark.read.parquet(table_path(warehouse_dir, n)) for n in names}
+    return {n: spark.read.parquet(table_path(warehouse_dir, n)).drop(ID_RANGE) for n in names}

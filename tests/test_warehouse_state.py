@@ -8,11 +8,13 @@ from basketry.operators import intervals, sales
 from basketry.plans import forecast, quality, reports, warehouse
 from basketry.plans.segments import default_output
 from basketry.config import stable_token
+from basketry.schema import ORDERS, conform
 from basketry.session import PARTITIONS, UNKNOWN_SIZE_PARTITIONS, recommended_conf
+from basketry.sources import warehouse as stored_tables
 from basketry.sources.csv import read_csv_table, write_csv_table
-from basketry.sources.paths import path_exists, total_bytes
+from basketry.sources.paths import child_names, path_exists, total_bytes
 from basketry.sources.tables import ShopTables
-from basketry.sources.warehouse import merge_delivery, merge_rows, warehouse_tables
+from basketry.sources.warehouse import IDS_PER_RANGE, merge_delivery, merge_rows, warehouse_tables
 from tests.oracle import duckdb_rows
 
 RECENT_ACTIVITY = """
@@ -109,18 +111,55 @@ def test_merge_inserts_replaces_and_keeps(spark):
     }
 
 
-def test_stopped_merge_ends_like_a_whole_one(spark, tmp_path):
+def test_stopped_merge_ends_like_a_whole_one(spark, tmp_path, monkeypatch):
     target = str(tmp_path)
     _customers(spark, [(1, 30, "a"), (2, 40, "b")]).write.parquet(f"{target}/dim_customers")
     delivery = {"dim_customers": spark.createDataFrame([(2, 41), (3, 20)], "customer_id long, age int")}
+
+    def stop(df, path, only_ranges=False):
+        df.limit(0).write.mode("overwrite").parquet(path)
+        raise RuntimeError("stopped while the table was replaced")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(stored_tables, "replace_table", stop)
+        merge_delivery(spark, target, delivery, "first")
+    assert spark.read.parquet(f"{target}/dim_customers").count() == 0
     expected = [("dim_customers", 2, 1, 1, 3)]
-    assert [tuple(r) for r in merge_delivery(spark, target, delivery, "first").collect()] == expected
-    # As if the merge had stopped while it replaced the table.
-    _customers(spark, []).write.mode("overwrite").parquet(f"{target}/dim_customers")
-    assert [tuple(r) for r in merge_delivery(spark, target, delivery, "first").collect()] == expected
-    rows = {tuple(r) for r in spark.read.parquet(f"{target}/dim_customers").collect()}
-    assert rows == {(1, 30, "a"), (2, 41, "b"), (3, 20, None)}
+    for _ in range(2):
+        assert [tuple(r) for r in merge_delivery(spark, target, delivery, "first").collect()] == expected
+        rows = {tuple(r) for r in spark.read.parquet(f"{target}/dim_customers").collect()}
+        assert rows == {(1, 30, "a"), (2, 41, "b"), (3, 20, None)}
     assert [tuple(r) for r in merge_delivery(spark, target, delivery, "again").collect()] == [("dim_customers", 3, 0, 0, 3)]
+    assert child_names(spark, f"{target}/_merges/again") == ["report"]
+
+
+def _orders(spark, rows):
+    """Made-up orders (id range, number in it, customer)."""
+    ids = [(part * IDS_PER_RANGE + at, customer, None, 1) for part, at, customer in rows]
+    return conform(spark.createDataFrame(ids, "order_id long, customer_id long, order_date timestamp_ntz, promotion_id long"), ORDERS)
+
+
+def test_merge_rewrites_only_id_ranges_with_changes(spark, tmp_path):
+    target, path = str(tmp_path), tmp_path / "fact_orders"
+    old = [(part, at, 7) for part in range(4) for at in range(3)]
+    stored_tables.replace_table(stored_tables.prepare_table(_orders(spark, old), ORDERS), str(path))
+    stored_tables.register_tables(spark, "merged_ranges", target, ["fact_orders"])
+
+    def files():
+        return {part: sorted(f.name for f in (path / f"id_range={part}").glob("*.parquet")) for part in range(5)}
+
+    before = files()
+    # Range 1 gets only a row it has, range 2 a changed one, range 3 and the new range 4 new ones.
+    delivery = {"fact_orders": _orders(spark, [(1, 0, 7), (2, 0, 8), (2, 1, 7), (3, 9, 9), (4, 0, 9)])}
+    assert [tuple(r) for r in merge_delivery(spark, target, delivery, "m").collect()] == [("fact_orders", 12, 2, 1, 14)]
+    after = files()
+    assert [part for part in range(5) if before[part] != after[part]] == [2, 3, 4]
+    expected = {tuple(r) for r in _orders(spark, [r for r in old if r != (2, 0, 7)] + [(2, 0, 8), (3, 9, 9), (4, 0, 9)]).collect()}
+    assert {tuple(r) for r in warehouse_tables(spark, target, ["fact_orders"])["fact_orders"].collect()} == expected
+    assert spark.table("merged_ranges.fact_orders").count() == 14
+    nothing = {"fact_orders": _orders(spark, old).limit(0)}
+    assert [tuple(r) for r in merge_delivery(spark, target, nothing, "n").collect()] == [("fact_orders", 14, 0, 0, 14)]
+    assert files() == after
 
 
 def test_churn_scores_are_calibrated_and_stored(spark, loaded):
