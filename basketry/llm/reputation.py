@@ -15,7 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Public suffixes of two labels, under which a registered domain has three.
+from basketry.llm.links import saved
+
+#: Public suffixes of two labels, known without a list of suffixes.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "gov.uk", "org.uk")
 #: A host with more than one in so many pages is busy; its pages are joined in this many parts.
 BUSY_SHARE, BUSY_PARTS = 1000, 64
@@ -40,13 +42,26 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _levels(host: Column) -> list[Column]:
-    """Suffix and registered domain of a host."""
-    pair = F.substring_index(host, ".", -2)
-    double = pair.isin(*TWO_LABEL_SUFFIXES)
-    suffix = F.when(double, pair).otherwise(F.substring_index(host, ".", -1))
-    domain = F.when(double, F.substring_index(host, ".", -3)).otherwise(pair)
-    return [suffix.alias("suffix"), domain.alias("domain")]
+def _levels(hosts: DataFrame, suffixes: DataFrame | None) -> DataFrame:
+    """Rows of ``hosts`` with the public suffix of their host and its registered domain, one label longer.
+
+    The suffix is the longest one of ``suffixes`` (column suffix) that the host ends with, else its last label.
+    """
+    labels = F.split("host", r"\.")
+    if suffixes is None:
+        length = F.when(F.substring_index("host", ".", -2).isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
+        hosts = hosts.withColumn("length", length)
+    else:
+        listed = suffixes.select(F.translate("suffix", UPPER, LOWER).alias("suffix")).distinct()
+        lengths = F.explode(F.sequence(F.lit(1), F.size(labels)))
+        ends = hosts.select("host", lengths.alias("length"))
+        ends = ends.withColumn("suffix", F.expr("substring_index(host, '.', -length)"))
+        longest = ends.join(listed, "suffix").groupBy("host").agg(F.max("length").alias("length"))
+        hosts = hosts.join(longest, "host", "left").withColumn("length", F.coalesce("length", F.lit(1)))
+    return hosts.withColumns({
+        "suffix": F.expr("substring_index(host, '.', -length)"),
+        "domain": F.expr("substring_index(host, '.', -length - 1)"),
+    }).drop("length")
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -86,16 +101,18 @@ def _shrunk(strength: float) -> Column:
     return (F.col("bad") + F.col("prior") * strength) / (F.col("n") + strength)
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
     """Posterior of each host's share of bad pages, from rows (url, bad: 0 or 1).
 
     Returns (host, n_labelled, bad_share, bad_share_sd). Rows with a null outcome or
     without a host are left out. Counts are combined before each shuffle, so a host with
-    many pages costs no more than others.
+    many pages costs no more than others; the counts per host are saved, and all levels
+    start from them. ``suffixes`` is a list of public suffixes, one to a row in the column
+    suffix, without wildcards; without it common ones of two labels are known.
     """
     hosts = outcomes.where("bad is not null").groupBy(url_host(F.col("url")).alias("host"))
     hosts = hosts.agg(F.count("*").alias("n"), F.sum(F.col("bad").cast("double")).alias("bad")).where("host <> ''")
-    hosts = hosts.select("host", *_levels(F.col("host")), "n", "bad")
+    hosts = saved(_levels(hosts, suffixes))
     total = hosts.agg(F.sum("n"), F.sum("bad")).first()
     overall = (total[1] + 0.5) / (total[0] + 1) if total[0] else 0.5
     known = hosts.select("*", F.lit(overall).alias("prior"))
@@ -113,7 +130,8 @@ def _join_by_host(pages: DataFrame, known: DataFrame) -> DataFrame:
 
     Under ``BUSY_SHARE`` hosts can be busy, so their names fit in the query.
     """
-    counts, n_pages = pages.groupBy("host").count(), pages.count()
+    counts = saved(pages.groupBy("host").count())
+    n_pages = counts.agg(F.sum("count")).first()[0] or 0
     busy = [row["host"] for row in counts.where(F.col("count") * BUSY_SHARE > n_pages).collect()]
     is_busy = F.col("host").isin(busy)
     part = F.when(is_busy, F.monotonically_increasing_id() % BUSY_PARTS).otherwise(0)
@@ -129,6 +147,7 @@ def filter_urls(
     accepted_share: float = 0.5,
     bound: float = 1.645,
     url_column: str = "url",
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """All columns of ``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``bad_share``.
 
@@ -136,11 +155,11 @@ def filter_urls(
     bad pages, less ``bound`` standard deviations (1.645: 95 % sure), exceeds
     ``accepted_share``. Pages of hosts without a labelled page, and urls that are null or
     have no host, are allowed unless a rule says otherwise. Columns with the new names are
-    replaced; repeated rows are kept.
+    replaced; repeated rows are kept. For ``suffixes`` see ``host_reputation``.
     """
     named = pages.withColumns({"host": url_host(F.col(url_column)), "path": url_path(F.col(url_column))})
     named = named.drop("rule", "verdict", "bad_share")
-    known = host_reputation(outcomes).select(
+    known = host_reputation(outcomes, suffixes).select(
         "host", "bad_share", (F.col("bad_share") - bound * F.col("bad_share_sd") > accepted_share).alias("is_bad")
     )
     fitting = fitting_rule(F.col("host"), F.col("path"), rules)
