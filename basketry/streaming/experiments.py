@@ -1,4 +1,8 @@
-"""Streaming experiment summary: per-arm sums kept current as user rows arrive."""
+"""Streaming experiment summary: per-arm sums kept current as user rows arrive.
+
+The ids of users seen so far are keyed state of the stream, so no batch reads stored users.
+User rows carry no time after which a copy can't come, so ids stay until the experiment ends.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,11 @@ from pyspark.sql import functions as F
 
 from basketry.operators.experiments import arm_sums, summary_from_sums
 from basketry.schema import EXPERIMENT
-from basketry.sources.merge import insert_new_rows
-from basketry.streaming.common import parquet_stream, read_parts, start, write_batch_part, writer_name
+from basketry.streaming.common import parquet_stream, read_sums, start, write_sums, writer_name
+
+
+def _add_arms(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("group").agg(*[F.sum(c).alias(c) for c in parts.columns if c != "group"])
 
 
 def maintain_ab_summary(
@@ -24,24 +31,17 @@ def maintain_ab_summary(
     writer = writer_name(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = insert_new_rows(
-            spark, batch.select(*EXPERIMENT.column_names), f"{state_dir}/users", "user_id", batch_id, writer
-        )
-        try:
-            write_batch_part(arm_sums(new), f"{state_dir}/arm_parts", writer, batch_id)
-        finally:
-            new.unpersist()
+        write_sums(arm_sums(batch), f"{state_dir}/arm_parts", writer, batch_id, _add_arms)
 
     stream = parquet_stream(spark, experiment_path, EXPERIMENT.struct, max_files_per_trigger)
-    return start(stream, handle, checkpoint, available_now)
+    return start(stream.dropDuplicates(["user_id"]), handle, checkpoint, available_now)
 
 
 def read_ab_summary(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current per-arm summary from all batch parts."""
-    parts = read_parts(spark, f"{state_dir}/arm_parts")
+    """Current per-arm summary."""
+    parts = read_sums(spark, f"{state_dir}/arm_parts")
     if parts is None:
         return spark.createDataFrame(
             [], "group string, total_users bigint, converted_users bigint, conversion_rate double, average_order_value double"
         )
-    totals = parts.groupBy("group").agg(*[F.sum(c).alias(c) for c in parts.columns if c != "group"])
-    return summary_from_sums(totals)
+    return summary_from_sums(_add_arms(parts))

@@ -10,7 +10,7 @@ stream so each micro-batch sees both.  Per batch:
    that arrived before its order is thus counted exactly once, when the order
    arrives, and a late order updates the month of its order_date;
 3. the batch's contributions are written as one part; the report is the sum
-   of all parts, a small aggregation.
+   of the last total and the parts since then, a small aggregation.
 
 Stored tables are read only within the batch's order_id range, which Parquet
 statistics turn into file skipping because order ids grow with time.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from basketry.functions.expressions import line_net, month_key, to_amount
 from basketry.schema import ORDER_ITEMS, ORDERS
 from basketry.sources.merge import insert_new_rows, key_bounds, read_target, within
-from basketry.streaming.common import parquet_stream, read_parts, start, tag, write_batch_part, writer_name
+from basketry.streaming.common import parquet_stream, read_sums, start, tag, write_sums, writer_name
 
 ORDER_COLUMNS = [(c.name, c.dtype.simpleString()) for c in ORDERS.columns]
 LINE_COLUMNS = [(c.name, c.dtype.simpleString()) for c in ORDER_ITEMS.columns]
@@ -100,6 +100,10 @@ def line_contributions(new_orders, new_lines, orders_known, earlier_lines) -> Da
     return fresh.unionByName(late)
 
 
+def _add_months(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sales_month").agg(F.sum("net_sales").alias("net_sales"))
+
+
 def maintain_monthly_net_sales(
     spark: SparkSession,
     orders_path: str,
@@ -119,8 +123,8 @@ def maintain_monthly_net_sales(
         )
         try:
             contrib = line_contributions(new_orders, new_lines, orders_known, earlier_lines)
-            part = contrib.groupBy(month_key("order_date").alias("sales_month")).agg(F.sum("net").alias("net_sales"))
-            write_batch_part(part, f"{state_dir}/monthly_parts", writer, batch_id)
+            part = _add_months(contrib.select(month_key("order_date").alias("sales_month"), F.col("net").alias("net_sales")))
+            write_sums(part, f"{state_dir}/monthly_parts", writer, batch_id, _add_months)
         finally:
             new_orders.unpersist()
             new_lines.unpersist()
@@ -130,11 +134,17 @@ def maintain_monthly_net_sales(
 
 
 def read_monthly_net_sales(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current monthly net sales: the sum of every batch's part."""
-    parts = read_parts(spark, f"{state_dir}/monthly_parts")
+    """Current monthly net sales."""
+    parts = read_sums(spark, f"{state_dir}/monthly_parts")
     if parts is None:
         return spark.createDataFrame([], "sales_month string, net_sales decimal(38,2)")
-    return parts.groupBy("sales_month").agg(to_amount(F.sum("net_sales")).alias("net_sales"))
+    return _add_months(parts).select("sales_month", to_amount(F.col("net_sales")).alias("net_sales"))
+
+
+def _add_customers(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("customer_id").agg(
+        F.max("last_order_date").alias("last_order_date"), F.sum("orders").alias("orders"), F.sum("net").alias("net")
+    )
 
 
 def maintain_customer_rfm(
@@ -163,12 +173,7 @@ def maintain_customer_rfm(
                 "customer_id", F.col("order_date").alias("last_order_date"),
                 F.lit(1).cast("bigint").alias("orders"), F.lit(0).cast("decimal(10,2)").alias("net")
             )
-            part = counted.unionByName(spend).groupBy("customer_id").agg(
-                F.max("last_order_date").alias("last_order_date"),
-                F.sum("orders").alias("orders"),
-                F.sum("net").alias("net"),
-            )
-            write_batch_part(part, f"{state_dir}/rfm_parts", writer, batch_id)
+            write_sums(_add_customers(counted.unionByName(spend)), f"{state_dir}/rfm_parts", writer, batch_id, _add_customers)
         finally:
             new_orders.unpersist()
             new_lines.unpersist()
@@ -179,13 +184,14 @@ def maintain_customer_rfm(
 
 def read_customer_rfm(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current per-customer last order time, order count and spend."""
-    parts = read_parts(spark, f"{state_dir}/rfm_parts")
+    parts = read_sums(spark, f"{state_dir}/rfm_parts")
     if parts is None:
         return spark.createDataFrame(
             [], "customer_id bigint, last_order_date timestamp_ntz, frequency bigint, monetary decimal(38,2)"
         )
-    return parts.groupBy("customer_id").agg(
-        F.max("last_order_date").alias("last_order_date"),
-        F.sum("orders").cast("bigint").alias("frequency"),
-        to_amount(F.coalesce(F.sum("net"), F.lit(0))).alias("monetary"),
+    return _add_customers(parts).select(
+        "customer_id",
+        "last_order_date",
+        F.col("orders").cast("bigint").alias("frequency"),
+        to_amount(F.coalesce("net", F.lit(0))).alias("monetary"),
     )
