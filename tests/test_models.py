@@ -81,6 +81,18 @@ def test_forest_learns_planted_signal_within_target_range(spark):
     assert lo >= 0.0 and hi <= 500.0
 
 
+def test_forest_is_the_same_however_rows_are_spread(spark):
+    train = spark.range(300).selectExpr(
+        "id customer_id", "int(20 + id % 50) age", "if(id % 3 = 0, null, 'North') region", "'Search' acquisition_channel",
+        "id % 90 recency", "id % 7 frequency", "double(id * 37 % 1000) monetary", "double(id * 37 % 1000 + id % 7) future_spend",
+    )
+    scores = []
+    for parts in (1, 7):
+        model = forecast.clv_fit(spark, train.repartition(parts), trees=5, max_depth=4)
+        scores.append({r[0]: r[1] for r in model.predict(train).select("customer_id", "predicted_future_spend").collect()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_metrics_agree_with_regression_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
 
