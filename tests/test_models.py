@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.config import spread_rows
 from basketry.operators import forecast, rfm
 
 
@@ -93,6 +94,11 @@ def test_forest_is_the_same_however_rows_are_spread(spark):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_few_bytes_are_still_spread_over_all_cores(spark):
+    spread = spread_rows(spark.range(1000).withColumnRenamed("id", "customer_id"), "customer_id", 1000)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_metrics_agree_with_regression_evaluator(spark):
     from pyspark.ml.evaluation import RegressionEvaluator
 
