@@ -48,16 +48,22 @@ def customer_segmentation(
     seed: int = 42,
     show: bool = True,
     as_of: datetime | None = None,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Segment registered ordering customers and write the customer_segments table.
 
     The table goes to ``output_dir`` (default: a folder for this source below the
     shared work folder) as Parquet, replacing earlier contents. With
     ``show`` the cluster profile and the segment distribution are logged. With
-    ``as_of`` only orders before that time count.
+    ``as_of`` only orders before that time count. ``orders`` may hold the orders from
+    ``store_valued_orders``, which several runs can share.
     """
     t = ShopTables(spark, source_dir)
-    orders = t.orders() if as_of is None else t.orders(where=F.col("order_date") < timestamp_ntz_literal(as_of))
+    before = None if as_of is None else F.col("order_date") < timestamp_ntz_literal(as_of)
+    if orders is None:
+        orders = t.orders(where=before)
+    elif before is not None:
+        orders = orders.where(before)
     segments = rfm.segment_customers(
         spark, t.customers(), orders, t.lines(), k=k, restarts=restarts, seed=seed, as_of=_as_of(t, as_of)
     )
@@ -79,24 +85,36 @@ def segment_migration(spark: SparkSession, source_dir: str, earlier: datetime, l
     return rfm.segment_migration(before, after)
 
 
-def record_segment_history(spark: SparkSession, source_dir: str, history_dir: str, runs: dict[datetime, DataFrame]) -> DataFrame:
+def store_valued_orders(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Write every distinct order with the net sum of its lines to ``target``, for jobs that go over orders repeatedly."""
+    t = ShopTables(spark, source_dir)
+    valued = rfm.orders_with_net(t.orders(), t.lines()).select("order_id", "customer_id", "order_date", "net")
+    valued.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
+def record_segment_history(
+    spark: SparkSession, source_dir: str, history_dir: str, runs: dict[datetime, DataFrame], orders: DataFrame | None = None
+) -> DataFrame:
     """Add segmentation runs, by the time each was made as of, to a history and credit orders to its periods.
 
     Returns and stores, as ``<history_dir>/credited``, each customer's periods with their orders
     and net sales. A later call adds later runs; periods that are closed stay as they are.
+    ``orders`` may hold the orders from ``store_valued_orders``.
     """
     for at in sorted(runs):
         history.add_run(spark, history_dir, runs[at], at)
     t = ShopTables(spark, source_dir)
-    credited = history.credit_orders(history.read_periods(spark, history_dir), t.orders(), t.lines())
+    credited = history.credit_orders(history.read_periods(spark, history_dir), t.orders() if orders is None else orders, t.lines())
     credited.write.mode("overwrite").parquet(f"{history_dir}/credited")
     return spark.read.parquet(f"{history_dir}/credited")
 
 
 def customer_segment_history(spark: SparkSession, source_dir: str, history_dir: str, times: list[datetime]) -> DataFrame:
     """Segment customers as of each of the given times and keep the history of their segments."""
-    runs = {at: customer_segmentation(spark, source_dir, as_of=at) for at in times}
-    return record_segment_history(spark, source_dir, history_dir, runs)
+    orders = store_valued_orders(spark, source_dir, f"{history_dir}/orders")
+    runs = {at: customer_segmentation(spark, source_dir, as_of=at, orders=orders) for at in times}
+    return record_segment_history(spark, source_dir, history_dir, runs, orders)
 
 
 def default_output(spark: SparkSession, name: str) -> str:

@@ -54,3 +54,15 @@ def test_blocks_of_products_give_the_same_recommendations(spark, small_dir, monk
     monkeypatch.setattr(recommendations, "BLOCK_CELLS", 50 * 21)
     assert whole and sorted(map(tuple, recommendations.recommend_products(*tables).collect())) == whole
     assert recommendations.recommend_products(t.orders(), t.lines(), few.limit(0)).count() == 0
+
+
+def test_orders_that_carry_their_net_sum_are_credited_without_lines(spark):
+    periods = spark.createDataFrame([(1, "a", FIRST, None)], history.PERIOD)
+    placed = [(1, 1, SECOND, D("2.50")), (2, 1, THIRD, None)]
+    orders = spark.createDataFrame(placed, "order_id long, customer_id long, order_date timestamp_ntz, net decimal(12,2)")
+    lines = spark.createDataFrame(
+        [(1, 1, 9, D("2.50"), None)],
+        "order_item_id long, order_id long, quantity int, unit_price decimal(10,2), discount_amount decimal(10,2)",
+    )
+    (row,) = history.credit_orders(periods, orders, lines).collect()
+    assert (row.orders, row.net_sales) == (2, D("2.50"))
