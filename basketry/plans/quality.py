@@ -43,11 +43,17 @@ def quarantine_order_lines(spark: SparkSession, source_dir: str, accepted_dir: s
     contents, to the given folders or to folders for this source below the shared work folder.
     """
     t = ShopTables(spark, source_dir)
-    accepted, quarantined = line_ops.quarantine_order_lines(t.raw("fact_order_items"), t.orders(), t.products())
     token = stable_token(source_dir)
-    accepted.write.mode("overwrite").parquet(accepted_dir or default_output(spark, f"order_lines_{token}"))
+    accepted_dir = accepted_dir or default_output(spark, f"order_lines_{token}")
     quarantine_dir = quarantine_dir or default_output(spark, f"order_lines_quarantine_{token}")
-    quarantined.write.mode("overwrite").parquet(quarantine_dir)
+    # Kept for the second table, or else all lines would be shuffled again for a few rejected ones.
+    classified = line_ops.classify_order_lines(t.raw("fact_order_items"), t.orders(), t.products()).persist()
+    try:
+        accepted, quarantined = line_ops.split_quarantine(classified)
+        accepted.write.mode("overwrite").parquet(accepted_dir)
+        quarantined.write.mode("overwrite").parquet(quarantine_dir)
+    finally:
+        classified.unpersist()
     return spark.read.parquet(quarantine_dir)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.operators import intervals, sales
 from basketry.plans import forecast, quality, reports, warehouse
@@ -74,6 +75,23 @@ def test_quarantine_writes_both_tables(spark, small_dir):
     assert spark.read.parquet(default_output(spark, f"order_lines_{token}")).count() > rejected.count()
 
 
+def test_quarantine_goes_over_the_lines_once(spark, small_dir, monkeypatch):
+    passed, stored = spark.sparkContext.accumulator(0), ShopTables.raw
+
+    @F.udf("long")
+    def counted(key):
+        passed.add(1)
+        return key
+
+    def raw(tables, name):
+        rows = stored(tables, name)
+        return rows.withColumn("order_item_id", counted("order_item_id")) if name == "fact_order_items" else rows
+
+    monkeypatch.setattr(ShopTables, "raw", raw)
+    quality.quarantine_order_lines(spark, small_dir)
+    assert passed.value == stored(ShopTables(spark, small_dir), "fact_order_items").count()
+
+
 def test_only_a_missing_path_is_absent(spark, small_dir):
     assert path_exists(spark, small_dir) and not path_exists(spark, f"{small_dir}/none")
     with pytest.raises(Exception, match="(?i)no ?file ?system|unsupported"):
