@@ -128,7 +128,7 @@ def incremental_warehouse_load(
     outputs of stored customers. Pass the same ``merge_id`` to redo a merge that stopped
     partway.
     """
-    rows = {name: conform(raw, SPECS[name]).distinct() for name, raw in delivery.items()}
+    rows = {name: conform(raw, SPECS[name]) for name, raw in delivery.items()}
     return warehouse.merge_delivery(spark, warehouse_dir, rows, merge_id or uuid4().hex)
 
 

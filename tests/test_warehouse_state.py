@@ -180,6 +180,28 @@ def test_merge_rewrites_only_id_ranges_with_changes(spark, tmp_path):
     assert files() == after
 
 
+def test_load_puts_neighbouring_ids_into_one_file(spark, tmp_path):
+    orders = _orders(spark, [(0, at % 4000, 7) for at in range(8000)])
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        stored_tables.replace_table(stored_tables.prepare_table(orders, ORDERS), str(tmp_path / "fact_orders"))
+    finally:
+        spark.conf.set(merged, before)
+    rows = spark.read.parquet(str(tmp_path / "fact_orders")).groupBy(F.input_file_name())
+    spans = sorted(tuple(r)[1:] for r in rows.agg(F.min("order_id"), F.max("order_id"), F.count("order_id")).collect())
+    assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+    assert sum(n for *_, n in spans) == 4000
+
+
+def test_merge_counts_repeated_rows_of_a_delivery_once(spark, tmp_path):
+    path = str(tmp_path / "fact_orders")
+    stored_tables.replace_table(stored_tables.prepare_table(_orders(spark, [(0, 0, 7), (0, 1, 7)]), ORDERS), path)
+    delivery = {"fact_orders": _orders(spark, [(0, 1, 8), (0, 2, 9)] * 3)}
+    assert [tuple(r) for r in merge_delivery(spark, str(tmp_path), delivery, "m").collect()] == [("fact_orders", 2, 1, 1, 3)]
+
+
 def test_churn_scores_are_calibrated_and_stored(spark, loaded):
     source, target = loaded
     scores = warehouse.churn_risk_scores(spark, source, warehouse_dir=target, trees=20)
