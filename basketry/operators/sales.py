@@ -27,7 +27,12 @@ from basketry.schema import AMOUNT
 
 
 def orders_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders that have at least one line, with their line sums (inner join on order_id)."""
+    """Orders that have at least one line, with their line sums (inner join on order_id).
+
+    Orders that come with ``net`` and ``line_count`` (``rfm.orders_with_net``) aren't summed up again.
+    """
+    if {"net", "line_count"} <= set(orders.columns):
+        return orders.where(F.col("line_count").isNotNull())
     return orders.join(order_sums(lines), "order_id")
 
 

@@ -86,9 +86,9 @@ def segment_migration(spark: SparkSession, source_dir: str, earlier: datetime, l
 
 
 def store_valued_orders(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Write every distinct order with the net sum of its lines to ``target``, for jobs that go over orders repeatedly."""
+    """Write every distinct order with the net sum and number of its lines to ``target``, for jobs that go over orders repeatedly."""
     t = ShopTables(spark, source_dir)
-    valued = rfm.orders_with_net(t.orders(), t.lines()).select("order_id", "customer_id", "order_date", "net")
+    valued = rfm.orders_with_net(t.orders(), t.lines()).select("order_id", "customer_id", "order_date", "net", "line_count")
     valued.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

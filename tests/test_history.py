@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal as D
 
-from basketry.operators import history, recommendations
+from basketry.operators import history, recommendations, rfm, sales
 from basketry.sources.tables import ShopTables
 
 FIRST, SECOND, THIRD = datetime(2025, 4, 1), datetime(2025, 7, 1), datetime(2025, 10, 1)
@@ -46,6 +46,14 @@ def test_orders_count_where_they_fall(spark):
     assert got == {(1, "a"): (1, D("0.00")), (1, "b"): (2, D("5.00")), (2, "a"): (0, D("0.00"))}
 
 
+def test_segment_revenue_takes_orders_with_their_sums(spark, small_dir):
+    t = ShopTables(spark, small_dir)
+    segments = t.customers().selectExpr("customer_id", "acquisition_channel customer_segment")
+    valued = rfm.orders_with_net(t.orders(), t.lines())
+    found = [sales.segment_revenue(segments, orders, t.lines()).collect() for orders in (t.orders(), valued)]
+    assert found[0] == found[1] and len(found[0]) > 1
+
+
 def test_blocks_of_products_give_the_same_recommendations(spark, small_dir, monkeypatch):
     t = ShopTables(spark, small_dir)
     few = t.products().orderBy("product_id").limit(50)
