@@ -141,3 +141,18 @@ def test_reload_table_keeps_declaration(spark, tmp_path):
         warehouse.reload_table(spark, rows, "reload_check", ORDER_ITEMS)
     got = spark.table("reload_check.fact_order_items").collect()
     assert len(got) == 2 and got[0]["quantity"] == 1 and got[0]["discount_amount"] == D("0.00")
+
+
+def test_orders_and_lines_are_dealt_alike_to_tasks_of_few_rows(spark, tmp_path, monkeypatch):
+    orders = 5 * spark.sparkContext.defaultParallelism
+    spark.range(orders).selectExpr(
+        "id order_id", "id % 3 customer_id", "timestamp_ntz'2025-01-01' order_date", "1L promotion_id"
+    ).write.parquet(f"{tmp_path}/fact_orders.parquet")
+    lines = spark.range(orders).selectExpr(
+        "id order_item_id", "id order_id", "1L product_id", "1 quantity", "cast(2 as decimal(10,2)) unit_price", "cast(0 as decimal(10,2)) discount_amount"
+    )
+    lines.union(lines).write.parquet(f"{tmp_path}/fact_order_items.parquet")
+    monkeypatch.setattr("basketry.sources.tables.DISTINCT_TASK_ROWS", 2)
+    tables = ShopTables(spark, str(tmp_path))
+    assert tables.lines().count() == tables.orders().count() == orders
+    assert tables.lines().rdd.getNumPartitions() == tables.orders().rdd.getNumPartitions() == orders
