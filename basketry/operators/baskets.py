@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.config import DISTINCT_TASK_ROWS, spread_rows
 from basketry.operators.rfm import checkpointed
 
 #: A larger basket is cut into parts of about this size, whose pairs are formed by tasks of their own.
@@ -50,7 +51,8 @@ def basket_pairs_lift(lines: DataFrame, min_orders: int = 2) -> DataFrame:
     full. Pairs are counted per task before the shuffle, and those of a very large basket are
     formed by many tasks.
     """
-    sold = lines.select("order_id", "product_id").distinct()
+    # Dealt out by order, so that a task keeps few rows and each basket is in one place.
+    sold = spread_rows(lines.select("order_id", "product_id"), "order_id", lines.count(), DISTINCT_TASK_ROWS).distinct()
     n_baskets = sold.agg(F.count_distinct("order_id")).scalar()
     products = sold.groupBy("product_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_orders)
     baskets = sold.join(products.select("product_id"), "product_id", "left_semi")

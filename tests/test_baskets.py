@@ -27,3 +27,12 @@ def test_a_large_basket_is_spread_over_tasks(spark):
     pairs = baskets._pairs_across_parts(basket).groupBy(F.spark_partition_id().alias("task")).count()
     counts = [row["count"] for row in pairs.collect()]
     assert sum(counts) == size * (size - 1) // 2 and max(counts) < sum(counts) / 4
+
+
+def test_tasks_of_few_rows_find_the_same_pairs(spark, monkeypatch):
+    lines = spark.range(300).selectExpr("id div 3 order_id", "id % 3 product_id")
+    monkeypatch.setattr(baskets, "DISTINCT_TASK_ROWS", 2)
+    found = baskets.basket_pairs_lift(lines.union(lines))
+    assert {(r.product_a, r.product_b, r.orders, r.support, r.lift) for r in found.collect()} == {
+        (0, 1, 100, 1.0, 1.0), (0, 2, 100, 1.0, 1.0), (1, 2, 100, 1.0, 1.0)
+    }
