@@ -77,7 +77,7 @@ def new_orders_and_lines(spark: SparkSession, batch: DataFrame, state_dir: str,
     the new rows, restricted to the new rows' order_id range.
     """
     orders_b = batch.where(F.col("_kind") == "o").select(*ORDERS.column_names)
-    lines_b = batch.where(F.col("_kind") == "l").select(*ORDER_ITEMS.column_names).distinct()
+    lines_b = batch.where(F.col("_kind") == "l").select(*ORDER_ITEMS.column_names)
     new_orders = insert_new_rows(spark, orders_b, f"{state_dir}/orders", "order_id", batch_id, writer)
     new_lines = insert_new_rows(spark, lines_b, f"{state_dir}/lines", "order_item_id", batch_id, writer)
     stored_orders = read_target(spark, f"{state_dir}/orders", before=batch_id, writer=writer)

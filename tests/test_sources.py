@@ -156,3 +156,13 @@ def test_orders_and_lines_are_dealt_alike_to_tasks_of_few_rows(spark, tmp_path,
     tables = ShopTables(spark, str(tmp_path))
     assert tables.lines().count() == tables.orders().count() == orders
     assert tables.lines().rdd.getNumPartitions() == tables.orders().rdd.getNumPartitions() == orders
+
+
+def test_merge_removes_copies_in_tasks_of_few_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "DISTINCT_TASK_ROWS", 2)
+    ids = 5 * spark.sparkContext.defaultParallelism
+    batch = spark.range(ids).withColumnRenamed("id", "order_id")
+    new = merge.insert_new_rows(spark, batch.union(batch), f"{tmp_path}/orders", "order_id", 0)
+    assert (new.count(), new.rdd.getNumPartitions()) == (ids, ids)
+    new.unpersist()
+    assert merge.merge_by_key(spark, batch.union(spark.range(ids, ids + 3)), f"{tmp_path}/orders", "order_id", 1) == 3
