@@ -22,6 +22,8 @@ from basketry.operators.rfm import checkpointed
 #: Cells of the likeness table that are sent to a task at once, 8 bytes each.
 BLOCK_CELLS = 8_000_000
 PLACES = 6
+#: Pairs of products that a task gathers before it counts equal ones.
+PAIRS_AT_ONCE = 4_000_000
 
 
 def baskets(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -36,12 +38,53 @@ def baskets(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFra
     return sold.groupBy("customer_id").agg(F.sort_array(F.collect_list("place")).alias("held"))
 
 
-def likeness(held: DataFrame) -> DataFrame:
-    """Rows (a, b, likeness) for products with a common buyer, each pair both ways."""
+def _pair_counts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """How many baskets ``held`` have each pair of places a < b below ``size``.
+
+    A task keeps its counts of all pairs where they fit in ``BLOCK_CELLS``. In a larger
+    catalogue it counts the pairs it gathers at once, and a pair can come in several rows.
+    """
+    table = np.zeros(size * size if size * size <= BLOCK_CELLS else 0, dtype=np.int64)
+    firsts, others, gathered = [], [], 0
+
+    def taken() -> np.ndarray:
+        pairs = np.repeat(np.array(firsts, dtype=np.int64) * size, [len(x) for x in others]) + np.concatenate(others)
+        firsts.clear()
+        others.clear()
+        return pairs
+
+    def rows(pairs: np.ndarray, both: np.ndarray) -> pa.RecordBatch:
+        columns = (pairs // size).astype(np.int32), (pairs % size).astype(np.int32), both
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "both"])
+
+    for batch in batches:
+        for held in batch.column(0):
+            held = held.values.to_numpy()
+            for at, first in enumerate(held[:-1].tolist(), 1):
+                firsts.append(first)
+                others.append(held[at:])
+                gathered += len(held) - at
+                if gathered >= PAIRS_AT_ONCE:
+                    gathered = 0
+                    if len(table):
+                        table += np.bincount(taken(), minlength=len(table))
+                    else:
+                        yield rows(*np.unique(taken(), return_counts=True))
+    if firsts:
+        pairs, both = np.unique(taken(), return_counts=True)
+        if len(table):
+            table[pairs] += both
+        else:
+            yield rows(pairs, both)
+    found = np.flatnonzero(table)
+    yield rows(found, table[found])
+
+
+def likeness(held: DataFrame, size: int) -> DataFrame:
+    """Rows (a, b, likeness) for products with a common buyer in a catalogue of ``size``, each pair both ways."""
     buyers = held.select(F.explode("held").alias("place")).groupBy("place").agg(F.count(F.lit(1)).alias("buyers"))
-    each = held.select("held", F.posexplode("held").alias("at", "a"))
-    pairs = each.select("a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
-    both = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
+    pairs = held.select("held").mapInArrow(partial(_pair_counts, size=size), "a int, b int, both long")
+    both = pairs.groupBy("a", "b").agg(F.sum("both").alias("both"))
     of_a, of_b = (buyers.select(F.col("place").alias(side), F.col("buyers").alias(f"with_{side}")) for side in "ab")
     cosine = F.col("both") / F.sqrt(F.col("with_a").cast("double") * F.col("with_b"))
     one_way = both.join(of_a, "a").join(of_b, "b").select("a", "b", cosine.alias("likeness"))
@@ -55,15 +98,21 @@ def _best(batches: Iterator[pa.RecordBatch], block: Broadcast, first: int, k: in
         customers, places, scores = [], [], []
         for customer, held in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             held = held.values.to_numpy()
-            score = np.round(table[held].sum(axis=0), PLACES)
+            score = np.zeros(table.shape[1])
+            for place in held.tolist():
+                score += table[place]
+            score = np.round(score, PLACES)
             own = held[(held >= first) & (held < first + table.shape[1])] - first
             score[own] = 0
-            # Sorting by score keeps the order of places at a tie.
-            best = np.argsort(-score, kind="stable")[:k]
-            best = best[score[best] > 0]
-            customers += [customer] * len(best)
-            places += (best + first).tolist()
-            scores += score[best].tolist()
+            # A few searches for the highest score take much less time than sorting all of them.
+            for _ in range(min(k, len(score))):
+                best = int(score.argmax())
+                if score[best] <= 0:
+                    break
+                customers.append(customer)
+                places.append(best + first)
+                scores.append(float(score[best]))
+                score[best] = 0
         columns = pa.array(customers, pa.int64()), pa.array(places, pa.int32()), pa.array(scores, pa.float64())
         yield pa.RecordBatch.from_arrays(list(columns), ["customer_id", "place", "score"])
 
@@ -77,8 +126,8 @@ def recommend_products(orders: DataFrame, lines: DataFrame, products: DataFrame,
     """
     spark = orders.sparkSession
     held = checkpointed(baskets(orders, lines, products))
-    alike = checkpointed(likeness(held))
     ids = [row[0] for row in products.select("product_id").distinct().orderBy("product_id").collect()]
+    alike = checkpointed(likeness(held, len(ids)))
     width = max(1, BLOCK_CELLS // max(1, len(ids)))
     found = []
     for first in range(0, max(1, len(ids)), width):

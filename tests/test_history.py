@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal as D
 
+import pyarrow as pa
+import pytest
+
 from basketry.operators import history, recommendations, rfm, sales
 from basketry.sources.tables import ShopTables
 
@@ -74,3 +78,16 @@ def test_orders_that_carry_their_net_sum_are_credited_without_lines(spark):
     )
     (row,) = history.credit_orders(periods, orders, lines).collect()
     assert (row.orders, row.net_sales) == (2, D("2.50"))
+
+
+@pytest.mark.parametrize("cells", [100, 1])
+def test_pairs_of_a_basket_are_counted_in_the_task(monkeypatch, cells):
+    monkeypatch.setattr(recommendations, "BLOCK_CELLS", cells)
+    monkeypatch.setattr(recommendations, "PAIRS_AT_ONCE", 4)
+    held = [[0, 1, 2], [1, 2], [7], [0, 1, 2, 7], [1, 2]]
+    batch = pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32()))], ["held"])
+    found = Counter()
+    for part in recommendations._pair_counts(iter([batch, batch]), 8):
+        for row in part.to_pylist():
+            found[row["a"], row["b"]] += row["both"]
+    assert found == {(0, 1): 4, (0, 2): 4, (1, 2): 8, (0, 7): 2, (1, 7): 2, (2, 7): 2}
