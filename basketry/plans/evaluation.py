@@ -21,8 +21,10 @@ def model_evaluation_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The report is stored beside the models' tables.
     """
-    segmented = segments.customer_segmentation(spark, source_dir, show=False)
-    forecast.clv_forecast(spark, source_dir, show=False)
+    valued = segments.default_output(spark, f"valued_orders_{stable_token(source_dir)}")
+    orders = segments.store_valued_orders(spark, source_dir, valued)
+    segmented = segments.customer_segmentation(spark, source_dir, show=False, orders=orders)
+    forecast.clv_forecast(spark, source_dir, show=False, orders=orders)
     stored = forecast.metrics_path(forecast.predictions_path(spark, source_dir))
     holdout = spark.read.parquet(stored).withColumnRenamed("rows", "customers")
     profile = rfm.cluster_profile(segmented, by="segment")

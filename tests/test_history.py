@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from basketry.operators import history, recommendations, rfm, sales
+from basketry.plans import forecast, segments
 from basketry.sources.tables import ShopTables
 
 FIRST, SECOND, THIRD = datetime(2025, 4, 1), datetime(2025, 7, 1), datetime(2025, 10, 1)
@@ -91,3 +92,13 @@ def test_pairs_of_a_basket_are_counted_in_the_task(monkeypatch, cells):
         for row in part.to_pylist():
             found[row["a"], row["b"]] += row["both"]
     assert found == {(0, 1): 4, (0, 2): 4, (1, 2): 8, (0, 7): 2, (1, 7): 2, (2, 7): 2}
+
+
+def test_forecast_takes_orders_that_carry_their_net_sum(spark, small_dir, tmp_path):
+    valued = segments.store_valued_orders(spark, small_dir, f"{tmp_path}/orders")
+    runs = [
+        forecast.clv_forecast(spark, small_dir, output_dir=f"{tmp_path}/{name}", trees=2, show=False, orders=orders)
+        for name, orders in (("own", None), ("shared", valued))
+    ]
+    own, shared = (sorted(map(tuple, run.select("customer_id", "future_spend").collect())) for run in runs)
+    assert own == shared and any(spend for _, spend in own)
