@@ -223,10 +223,13 @@ def customer_mart(
     Returns the enriched customer table as loaded.
     """
     target = warehouse_dir or default_warehouse(spark, source_dir)
+    orders = segment_plan.store_valued_orders(spark, source_dir, f"{target}/_models/valued_orders")
     segment_plan.customer_segmentation(
-        spark, source_dir, output_dir=f"{target}/_models/customer_segments", restarts=restarts
+        spark, source_dir, output_dir=f"{target}/_models/customer_segments", restarts=restarts, orders=orders
+    )
+    forecast_plan.clv_forecast(
+        spark, source_dir, cutoff, output_dir=f"{target}/_models/clv_predictions", trees=trees, orders=orders
     )
-    forecast_plan.clv_forecast(spark, source_dir, cutoff, output_dir=f"{target}/_models/clv_predictions", trees=trees)
     load_star_schema(spark, source_dir, target)
     reports.run_sql_reports(spark, target, output_dir=f"{target}/_reports", show=True)
     return loaded_customers(spark, target)
