@@ -12,19 +12,29 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.operators.rfm import checkpointed
 from basketry.sources.warehouse import warehouse_tables
 
 log = logging.getLogger(__name__)
 
-MONTHLY_SALES_GROWTH_REPORT = """
+# Net sales and lines of each month (``of_month`` is 1) and of each customer, for the reports that need either.
+SALES_SUMS = """
 WITH order_sales AS (
-    SELECT order_id, sum(quantity * unit_price - discount_amount) AS net FROM fact_order_items GROUP BY order_id
+    SELECT order_id, sum(quantity * unit_price - discount_amount) AS net, count(*) AS lines
+    FROM fact_order_items
+    GROUP BY order_id
 ),
-months AS (
-    SELECT date_format(order_date, 'yyyy-MM') AS sales_month, sum(net) AS now
+sold AS (
+    SELECT date_format(order_date, 'yyyy-MM') AS sales_month, customer_id, net, lines
     FROM order_sales JOIN fact_orders USING (order_id)
-    GROUP BY ALL
-),
+)
+SELECT sales_month, customer_id, grouping(customer_id) AS of_month, sum(net) AS net, sum(lines) AS lines
+FROM sold
+GROUP BY GROUPING SETS ((sales_month), (customer_id))
+"""
+
+MONTHLY_SALES_GROWTH_REPORT = """
+WITH months AS (SELECT sales_month, net AS now FROM sales_sums WHERE of_month = 1),
 steps AS (SELECT *, lag(now) OVER (ORDER BY sales_month) AS before, now - before AS change FROM months)
 SELECT sales_month,
        CAST(now AS DECIMAL(38,2)) AS current_month_sales,
@@ -69,16 +79,7 @@ LIMIT 10
 """
 
 SEGMENT_REVENUE_REPORT = """
-WITH order_sales AS (
-    SELECT order_id, sum(quantity * unit_price - discount_amount) AS net, count(*) AS lines
-    FROM fact_order_items
-    GROUP BY order_id
-),
-buyers AS (
-    SELECT customer_id, sum(net) AS net, sum(lines) AS lines
-    FROM fact_orders JOIN order_sales USING (order_id)
-    GROUP BY customer_id
-),
+WITH buyers AS (SELECT customer_id, net, lines FROM sales_sums WHERE of_month = 0),
 segments AS (
     SELECT customer_segment, count(*) AS total_customers, CAST(sum(net) AS DECIMAL(38,2)) AS total_revenue, sum(lines) AS lines
     FROM buyers JOIN dim_customers USING (customer_id)
@@ -127,8 +128,12 @@ def run_sql_reports(
     output_dir: str | None = None,
     show: bool = False,
 ) -> dict[str, DataFrame]:
-    """Run the four reports over the warehouse; store each under ``output_dir`` when given."""
+    """Run the four reports over the warehouse; store each under ``output_dir`` when given.
+
+    Lines are joined with orders once, for all reports.
+    """
     tables = warehouse_tables(spark, warehouse_dir)
+    tables["sales_sums"] = checkpointed(run_sql(spark, SALES_SUMS, tables))
     results = {}
     for name, query in REPORTS.items():
         result = run_sql(spark, query, tables)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal as D
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,3 +229,12 @@ def test_next_period_uses_the_last_twelve_months_and_a_saved_model(spark, small_
     got = {r["customer_id"]: (r["recency"], r["frequency"], r["monetary"]) for r in predicted.collect()}
     assert got == {r[0]: r[1:] for r in rows}
     assert path_exists(spark, f"{out}_model/forest") and predicted.where("predicted_spend is null").count() == 0
+
+
+def test_segment_revenue_report_adds_up_stored_sums(spark):
+    sums = "sales_month string, customer_id long, of_month int, net decimal(38,2), lines long"
+    rows = [("2026-01", None, 1, D("9.00"), 3), (None, 1, 0, D("4.00"), 1), (None, 2, 0, D("5.01"), 2)]
+    customers = spark.createDataFrame([(1, "a"), (2, "a")], "customer_id long, customer_segment string")
+    tables = {"sales_sums": spark.createDataFrame(rows, sums), "dim_customers": customers}
+    (row,) = reports.run_sql(spark, reports.SEGMENT_REVENUE_REPORT, tables).collect()
+    assert tuple(row) == ("a", 2, D("9.01"), D("3.00"))
